@@ -43,6 +43,28 @@ def read_event_files(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, EVENT_FILES)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a folder on the cluster's file system."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(jpath).isDirectory())
+
+
+def stream_table(spark: SparkSession, base: str, name: str, schema: str, max_files: int | None = None) -> DataFrame:
+    """Landed table ``<base>/<name>.parquet`` read as a stream of its files.
+
+    A table written as a folder streams its part files; a table landed as a
+    single file is picked out of ``base`` by name.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    path = table_path(base, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
+
+
 def from_kafka(kafka_df: DataFrame) -> DataFrame:
     """Kafka source rows (batch or stream) in the landed-table shape.
 
