@@ -17,11 +17,11 @@ Match output follows the live job's in-place annotation:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventrules.operators.events import FIELDS, OLD_MATCHES, good_events
-from eventrules.operators.predicates import REFERENCE, rule_fires
+from eventrules.operators.predicates import BROADCAST_RULES, REFERENCE, rule_fires, rule_groups
 
 EVENT_KEYS = ["record_id", "kafka_partition", "kafka_offset"]
 MATCH_COLUMNS = ["rule_seq", "title", "match_no", "matched_rules"]
@@ -179,3 +179,100 @@ def match_chained(events: DataFrame, rule_row: DataFrame, keep: list[str] | None
 
     folded = F.aggregate(F.col("rules"), init, step)
     return attach_rules(events, rule_row).select(*keep, F.inline(folded["diffs"]))
+
+
+# ------------------------------------------------------- rule sets of any size
+#
+# A rule set above the broadcast limit is cut into groups (``rule_groups``),
+# each broadcast on its own.  Chained annotation still needs the whole rule
+# order of an event, but only through one fact: the rule of its first hit.
+# Before it every rule is judged on the event as landed; after it, rules with a
+# clause on ``matched_rules`` are judged annotated.  So each group emits, per
+# event, the rules that fire in either state; a window over the event's
+# candidates (shuffled on the event's content, hits only) finds the first hit
+# and numbers the hits in rule order.
+#
+# The window key is the kept columns plus the event's exact content, so rows
+# that share a key but differ in content stay apart, and identical copies of
+# a row fall into one window: each copy brings the same candidates, so ranks
+# and title lists are taken over distinct rules and every copy keeps its own
+# records.
+
+
+def _group_candidates(events: DataFrame, group_row: DataFrame, keep: list[str], semantics: str,
+                      as_of: str | None) -> DataFrame:
+    fields = F.col(FIELDS)
+    judged = F.transform(
+        _applicable(as_of),
+        lambda r: F.struct(r.alias("r"), rule_fires(r, fields, False, semantics).alias("before")),
+    )
+    both = F.transform(judged, lambda x: F.struct(
+        x["r"]["rule_seq"].alias("rule_seq"),
+        x["r"]["title"].alias("title"),
+        x["r"]["rule_ts"].alias("rule_ts"),
+        x["before"].alias("before"),
+        F.when(x["r"]["uses_mr"], rule_fires(x["r"], fields, True, semantics)).otherwise(x["before"]).alias("after"),
+    ))
+    fired = F.filter(both, lambda x: x["before"] | x["after"])
+    content = F.to_json(F.struct(F.col(FIELDS).alias("f"), F.col(OLD_MATCHES).alias("m")))
+    extra = [F.col(as_of).alias("_as_of")] if as_of else []
+    return attach_rules(events, group_row).select(
+        *keep, OLD_MATCHES, *extra, content.alias("_content"), F.inline(fired)
+    )
+
+
+def detect_grouped(events: DataFrame, groups: list[DataFrame], keep: list[str] | None = None,
+                   semantics: str = REFERENCE, as_of: str | None = None) -> DataFrame:
+    """``detect`` over a rule set split into groups: the same records, one shuffle of the hits."""
+    keep = list(keep or EVENT_KEYS)
+    cand = _group_candidates(events, groups[0], keep, semantics, as_of)
+    for g in groups[1:]:
+        cand = cand.unionByName(_group_candidates(events, g, keep, semantics, as_of))
+    key = [*keep, "_content"] + (["_as_of"] if as_of else [])
+    by_event = Window.partitionBy(*key)
+    first = F.min(F.when(F.col("before"), F.col("rule_seq"))).over(by_event)
+    hits = cand.withColumn("_first", first).filter(
+        (F.col("rule_seq") == F.col("_first")) | ((F.col("rule_seq") > F.col("_first")) & F.col("after"))
+    )
+    # Ordered window, default RANGE frame: every hit up to and including this rule.
+    in_order = by_event.orderBy("rule_seq")
+    so_far = F.array_sort(F.collect_set(F.struct(F.col("rule_seq"), F.col("title"))).over(in_order))
+    titles = F.flatten(F.transform(so_far, lambda h: F.array(h["title"], F.lit(""))))
+    return hits.select(
+        *keep,
+        "rule_seq",
+        "title",
+        F.dense_rank().over(in_order).cast("int").alias("match_no"),
+        F.concat(F.coalesce(F.col(OLD_MATCHES), F.array().cast("array<string>")), titles).alias("matched_rules"),
+        "rule_ts",
+    )
+
+
+def detect_rules(events: DataFrame, rules: DataFrame, keep: list[str] | None = None,
+                 semantics: str = REFERENCE, as_of: str | None = None,
+                 max_rules: int = BROADCAST_RULES) -> DataFrame:
+    """``detect`` against a rule table of any size: one broadcast row when it fits, groups beyond."""
+    groups = rule_groups(rules, max_rules)
+    if len(groups) == 1:
+        return detect(events, groups[0], keep, semantics, as_of)
+    return detect_grouped(events, groups, keep, semantics, as_of)
+
+
+def match_pairs_rules(events: DataFrame, rules: DataFrame, keep: list[str] | None = None,
+                      semantics: str = REFERENCE, max_rules: int = BROADCAST_RULES) -> DataFrame:
+    """``match_pairs`` against a rule table of any size: pairs of each rule group, unioned."""
+    parts = [match_pairs(events, g, keep, semantics) for g in rule_groups(rules, max_rules)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def evaluate_rules_all(events: DataFrame, rules: DataFrame, keep: list[str] | None = None,
+                       semantics: str = REFERENCE, max_rules: int = BROADCAST_RULES) -> DataFrame:
+    """``evaluate_rules`` against a rule table of any size: verdicts of each rule group, unioned."""
+    parts = [evaluate_rules(events, g, keep, semantics) for g in rule_groups(rules, max_rules)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -107,7 +107,32 @@ def pack_rule(r_cols: dict[str, Column]) -> Column:
     )
 
 
-def rule_set(rules: DataFrame, max_rules: int = 50_000) -> DataFrame:
+BROADCAST_RULES = 50_000  # most valid rules shipped to every task in one packed row
+
+
+def _packed(valid: DataFrame) -> DataFrame:
+    cols = {c: F.col(c) for c in ("rule_seq", "title", "condition", "selections", "kafka_ts")}
+    return valid.agg(F.sort_array(F.collect_list(pack_rule(cols))).alias("rules"))
+
+
+def rule_groups(rules: DataFrame, max_rules: int = BROADCAST_RULES) -> list[DataFrame]:
+    """The packed rule set as one or more one-row tables of at most ``max_rules`` rules each.
+
+    ``rule_seq`` numbers every rule message densely from 1, so cutting it into
+    ranges of ``max_rules`` bounds every group by construction; each group can
+    be broadcast on its own.  One small aggregate over the rule table decides
+    the number of groups.
+    """
+    valid = valid_rules(rules)
+    stats = valid.agg(F.count(F.lit(1)).alias("n"), F.max("rule_seq").alias("top")).first()
+    if stats["n"] <= max_rules:
+        return [_packed(valid)]
+    n_groups = -(-int(stats["top"]) // max_rules)
+    grouped = valid.withColumn("_group", F.floor((F.col("rule_seq") - 1) / max_rules))
+    return [_packed(grouped.filter(F.col("_group") == g)) for g in range(n_groups)]
+
+
+def rule_set(rules: DataFrame, max_rules: int = BROADCAST_RULES) -> DataFrame:
     """One row holding every valid rule, packed and sorted by ``rule_seq``.
 
     The rule set is broadcast to every task.  Its size is checked first: a
@@ -119,10 +144,9 @@ def rule_set(rules: DataFrame, max_rules: int = 50_000) -> DataFrame:
     if n > max_rules:
         raise ValueError(
             f"rule set has {n} valid rules, above the broadcast limit of {max_rules}; "
-            "split it into rule groups and detect per group"
+            "use rule_groups and the grouped detection operators"
         )
-    cols = {c: F.col(c) for c in ("rule_seq", "title", "condition", "selections", "kafka_ts")}
-    return valid.agg(F.sort_array(F.collect_list(pack_rule(cols))).alias("rules"))
+    return _packed(valid)
 
 
 def clause_holds(c: Column, fields: Column, chained: bool = False, semantics: str = REFERENCE) -> Column:

@@ -44,8 +44,9 @@ def rules(spark: SparkSession, base: str) -> DataFrame:
 
 
 def history_matches(spark: SparkSession, base: str, keep: list[str] | None = None, **kw) -> DataFrame:
+    """Chained detection of every landed event; rule sets above the broadcast limit go by groups."""
     ev = events(spark, base).withColumn("source", F.try_element_at(FIELDS, F.lit("source")))
-    return D.detect(ev, rule_set(rules(spark, base)), keep or KEYS, **kw)
+    return D.detect_rules(ev, rules(spark, base), keep or KEYS, **kw)
 
 
 # ---------------------------------------------------------------- ingestion
@@ -159,17 +160,32 @@ def condition_one_of_job(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- detection
 
 def evaluate_rules_job(spark: SparkSession, base: str) -> DataFrame:
-    return D.evaluate_rules(events(spark, base), rule_set(rules(spark, base)))
+    return D.evaluate_rules_all(events(spark, base), rules(spark, base))
 
 
 def match_pairs_job(spark: SparkSession, base: str) -> DataFrame:
-    return D.match_pairs(events(spark, base), rule_set(rules(spark, base))).drop("rule_ts")
+    return D.match_pairs_rules(events(spark, base), rules(spark, base)).drop("rule_ts")
 
 
 def detect_history_job(spark: SparkSession, base: str) -> DataFrame:
     return history_matches(spark, base).select(*MATCH_OUT)
 
 
+RULE_GROUP_SIZE = 64  # rules per broadcast group in the grouped detection job
+
+
+def detect_rule_groups_job(spark: SparkSession, base: str, group_size: int = RULE_GROUP_SIZE) -> DataFrame:
+    """Chained detection with the rule set cut into broadcast groups of ``group_size`` rules.
+
+    The path a rule set takes once it outgrows one broadcast: every group is
+    judged against every event map-side, and only the hit candidates are
+    shuffled (on the event) to fix the first hit and number the matches.  The
+    records equal ``detect_history_job``'s.
+    """
+    ev = events(spark, base).withColumn("source", F.try_element_at(FIELDS, F.lit("source")))
+    return D.detect_rules(ev, rules(spark, base), KEYS, max_rules=group_size).select(*MATCH_OUT)
+
+
 def matched_events_job(spark: SparkSession, base: str) -> DataFrame:
     """Events with a hit: computed from each event's hit array, so no shuffle."""
     hits = D.with_hits(D.attach_rules(events(spark, base), rule_set(rules(spark, base))))
