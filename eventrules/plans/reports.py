@@ -67,6 +67,18 @@ def rule_hits_daily(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def rule_hits_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly alert volume per rule and host, by the hour the event arrived.
+
+    ``hour`` is ``kafka_ts`` cut to the hour as stored (no time zone shift);
+    ``msg_key`` may be null and then counts as its own host.  Summed over
+    hosts and the hours of a day, it gives ``rule_hits_daily``.
+    """
+    return _matches(spark, base).groupBy(
+        "rule_seq", "msg_key", F.date_trunc("hour", "kafka_ts").alias("hour")
+    ).agg(F.count(F.lit(1)).alias("n_hits"))
+
+
 def host_hit_counts(spark: SparkSession, base: str) -> DataFrame:
     return _matches(spark, base).groupBy("msg_key").agg(
         F.count(F.lit(1)).alias("n_hits"),

@@ -102,3 +102,24 @@ def test_match_pairs_and_chaining(spark, tables):
             if bf.fires(cond, sels, fields):
                 want[(e["record_id"], e["kafka_offset"], seq)] += 1
     assert pairs == want
+
+
+def test_rule_hits_hourly(spark, tables):
+    from eventrules.plans import reports
+
+    base, (_, valid, events) = tables
+    hourly = reports.rule_hits_hourly(spark, base).collect()
+    got = {(r.rule_seq, r.msg_key, r.hour): r.n_hits for r in hourly}
+    want = Counter()
+    for e in events:
+        fields, old, err = bf.decode_event(e["value"])
+        if err:
+            continue
+        hour = e["kafka_ts"].replace(minute=0, second=0, microsecond=0)
+        for seq, _, _, _ in bf.detect(fields, old, valid):
+            want[(seq, e["msg_key"], hour)] += 1
+    assert got == dict(want)
+    daily = Counter()
+    for (seq, _, hour), n in got.items():
+        daily[(seq, hour.date())] += n
+    assert dict(daily) == {(r.rule_seq, r.day): r.n_hits for r in reports.rule_hits_daily(spark, base).collect()}
