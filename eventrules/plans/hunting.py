@@ -22,9 +22,9 @@ def alert_spikes(spark: SparkSession, base: str, n_sigma: float = 3.0) -> DataFr
     host's sum and sum of squares over its non-zero days, so the zero days
     are never materialised.
     """
-    span = read_event_messages(spark, base).agg(
-        (F.datediff(F.max(F.to_date("kafka_ts")), F.min(F.to_date("kafka_ts"))) + 1).alias("n_days")
-    )
+    n_days = read_event_messages(spark, base).select(
+        F.datediff(F.max(F.to_date("kafka_ts")), F.min(F.to_date("kafka_ts"))) + 1
+    ).scalar()
     daily = (
         J.history_matches(spark, base, KEYS + ["msg_key", "kafka_ts"])
         .filter(F.col("msg_key").isNotNull())
@@ -33,7 +33,7 @@ def alert_spikes(spark: SparkSession, base: str, n_sigma: float = 3.0) -> DataFr
     )
     stats = daily.groupBy("msg_key").agg(
         F.sum("n_hits").alias("s1"), F.sum(F.col("n_hits") * F.col("n_hits")).alias("s2")
-    ).crossJoin(F.broadcast(span)).select(
+    ).withColumn("n_days", n_days).select(
         "msg_key",
         (F.col("s1") / F.col("n_days")).alias("mean"),
         F.sqrt(F.greatest(F.lit(0.0), F.col("s2") / F.col("n_days") - F.pow(F.col("s1") / F.col("n_days"), 2))).alias(

@@ -176,11 +176,10 @@ def hits_per_event_histogram(spark: SparkSession, base: str) -> DataFrame:
 def noisy_rules(spark: SparkSession, base: str, threshold: float = 0.5) -> DataFrame:
     ev = J.events(spark, base)
     rt = J.rules(spark, base)
-    n_events = good_events(ev).agg(F.count(F.lit(1)).alias("n_total"))
+    n_total = good_events(ev).select(F.count(F.lit(1))).scalar()
     fired = D.match_pairs(ev, rule_set(rt)).groupBy("rule_seq").agg(F.count(F.lit(1)).alias("n"))
     return (
-        fired.crossJoin(F.broadcast(n_events))
-        .withColumn("share", F.col("n") / F.col("n_total"))
+        fired.withColumn("share", F.col("n") / n_total)
         .filter(F.col("share") >= threshold)
         .join(valid_rules(rt).select("rule_seq", "title", "condition"), "rule_seq")
         .select("rule_seq", "title", "condition", "share")
@@ -204,11 +203,10 @@ def retro_hunt(spark: SparkSession, base: str) -> DataFrame:
 
 
 def startup_gap_events(spark: SparkSession, base: str) -> DataFrame:
-    first = valid_rules(J.rules(spark, base)).agg(F.min("kafka_ts").alias("first_rule_ts"))
+    first_rule_ts = valid_rules(J.rules(spark, base)).select(F.min("kafka_ts")).scalar()
     ev = good_events(J.events(spark, base))
     return (
-        ev.crossJoin(F.broadcast(first))
-        .filter(F.col("first_rule_ts").isNull() | (F.col("kafka_ts") < F.col("first_rule_ts")))
+        ev.filter(first_rule_ts.isNull() | (F.col("kafka_ts") < first_rule_ts))
         .select(*KEYS, "kafka_ts")
     )
 
@@ -285,17 +283,17 @@ def approx_distinct_hosts_per_rule(spark: SparkSession, base: str, lg_k: int = 1
 def approx_heavy_hosts(spark: SparkSession, base: str, min_share: float = 0.01) -> DataFrame:
     """Hosts sending at least ``min_share`` of all event messages, in one aggregation pass.
 
-    ``rollup`` yields every host's count and the grand total from the same
-    scan; counts are combined map-side, so a dominant host costs one row per
-    task before the shuffle.
+    Per-host counts are combined map-side, so a dominant host costs one row
+    per task before the shuffle.  The message total is a scalar subquery (a
+    count that reads no columns), planned once and shared by every row.
     """
     em = read_event_messages(spark, base)
-    counts = em.rollup("msg_key").agg(F.count(F.lit(1)).alias("n"), F.grouping("msg_key").alias("g"))
-    total = counts.filter(F.col("g") == 1).select(F.col("n").alias("total"))
+    total = em.select(F.count(F.lit(1))).scalar()
     return (
-        counts.filter((F.col("g") == 0) & F.col("msg_key").isNotNull())
-        .crossJoin(F.broadcast(total))
-        .select("msg_key", (F.col("n") / F.col("total")).alias("est_share"))
+        em.filter(F.col("msg_key").isNotNull())
+        .groupBy("msg_key")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select("msg_key", (F.col("n") / total).alias("est_share"))
         .filter(F.col("est_share") >= min_share)
     )
 
