@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrules.llm import (
-    bpe_chunks, html_text, line_quality, packing, permutation_index, token_count, toxicity, url_filter,
+    bpe_chunks, html_text, jaccard_join, line_quality, packing, permutation_index, token_count, toxicity, url_filter,
 )
 
 URL_RULES = [
@@ -41,6 +41,11 @@ def judge_quality(spark: SparkSession, base: str) -> DataFrame:
     return judged.drop("text", "clean_text")
 
 
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return jaccard_join.near_duplicates(spark.read.parquet(f"{base}/documents.parquet"))
+
+
 def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth embedding."""
     vectors = spark.read.parquet(f"{base}/embeddings.parquet")

@@ -67,3 +67,24 @@ class BoundedCache(dict):
                 self.clear()
             self[key] = value
         return value
+
+
+#: Odd multipliers, one for each place in a window of words.
+PLACES = np.random.default_rng(5).integers(1, 2**62, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def word_hashes(text: str, known: BoundedCache) -> np.ndarray:
+    """64-bit hashes of the text's words in lower case; ``known`` has them by word."""
+    words = lower_words(text)
+    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+
+
+def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """One hash for each window of ``width`` hashed words."""
+    n = max(0, len(words) - width + 1)
+    mixed = words ^ (words >> np.uint64(31))
+    total = np.full(n, width, np.uint64)
+    for i in range(width):
+        total += mixed[i : i + n] * PLACES[i]
+    total ^= total >> np.uint64(32)
+    return total * PLACES[-1]
