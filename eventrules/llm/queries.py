@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrules.llm import (
-    bpe_chunks, html_text, jaccard_join, line_quality, packing, permutation_index, token_count, toxicity, url_filter,
+    bloom_model, bpe_chunks, html_text, jaccard_join, line_quality, packing, permutation_index, token_count, toxicity,
+    url_filter,
 )
 
 URL_RULES = [
@@ -41,6 +42,14 @@ def judge_quality(spark: SparkSession, base: str) -> DataFrame:
     return judged.drop("text", "clean_text")
 
 
+def score_language(spark: SparkSession, base: str) -> DataFrame:
+    """Log probabilities of every document by a model of those outside the held-out fifth."""
+    docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
+    held_out = id_remainder(F.col("doc_id"), 5) == 1
+    model = bloom_model.fit(docs.where(~held_out))
+    return bloom_model.score(docs, model).withColumn("held_out", held_out)
+
+
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return jaccard_join.near_duplicates(spark.read.parquet(f"{base}/documents.parquet"))
