@@ -29,6 +29,8 @@ from eventrules.llm.texts import BoundedCache, list_array, window_hashes, word_h
 
 #: Parts of the frequency sketch that are summed apart from each other.
 SKETCH_PARTS = 16
+#: Up to so many ids are sent to the texts that they stand for; with more, both are shuffled.
+SENT_IDS = 2_000_000
 #: Neighbouring size classes differ by this factor.
 SIZE_STEP = 1.05
 
@@ -241,14 +243,17 @@ def near_duplicates(
     one = firsts.alias("f")
     same = (F.col("p.set_id") == F.col("f.set_id")) & F.col("p.id").eqNullSafe(F.col("f.id"))
     prefix = saved(prefix.join(one, same, "left_semi").drop("id"), "prefixes")
-    posts = prefix.select("set_id", "n", "wanted", F.posexplode("tokens").alias("pos", "token"))
-    lists = posts.groupBy("token").agg(
-        F.count("*").alias("sets"), F.min(F.struct("pos", "set_id", "n", "wanted")).alias("leader")
-    )
-    posts = saved(posts.join(lists.where("sets > 1").drop("sets"), "token"), "postings")
-
-    needed = firsts.join(posts.select("set_id").distinct(), "set_id").select("id").distinct()
-    texts = rows.join(needed.withColumnRenamed("id", "own"), F.col("id").eqNullSafe(F.col("own")), "left_semi")
+    posts = prefix.select("set_id", F.posexplode("tokens").alias("pos", "token"))
+    several = posts.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1").select("token")
+    posts = posts.join(several, "token").join(prefix.select("set_id", "n", "wanted"), "set_id")
+    posts = saved(posts, "shared-shingles")
+    leaders = posts.groupBy("token").agg(F.min(F.struct("pos", "set_id", "n", "wanted")).alias("leader"))
+    posts = saved(posts.join(leaders, "token"), "postings")
+
+    needed = saved(firsts.join(posts.select("set_id").distinct(), "set_id").select(F.col("id").alias("own")).distinct(), "needed")
+    if needed.count() <= SENT_IDS:
+        needed = F.broadcast(needed)
+    texts = rows.join(needed, F.col("id").eqNullSafe(F.col("own")), "left_semi")
     sets = saved(whole_sets(texts, words), "sets")
     linked = components(verified(leader_pairs(posts, percent), sets, percent))
     others = verified(other_pairs(posts, linked, percent), sets, percent)
