@@ -32,7 +32,7 @@ SKETCH_PARTS = 16
 #: Up to so many ids are sent to the texts that they stand for; with more, both are shuffled.
 SENT_IDS = 2_000_000
 #: Neighbouring size classes differ by this factor.
-SIZE_STEP = 1.05
+SIZE_STEP = 1.12
 
 
 def shingle_set(text: str, words: int, known: BoundedCache) -> np.ndarray:
@@ -196,6 +196,8 @@ def other_pairs(posts: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     posts = posts.withColumn("lead_id", F.col("leader.set_id")).drop("leader").join(own, "set_id", "left").join(led, "lead_id", "left")
     posts = posts.withColumn("component", F.coalesce("component", "set_id"))
     posts = posts.withColumn("main", F.col("component") == F.coalesce("lead_component", "lead_id"))
+    mixed = posts.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    posts = posts.join(mixed.where("low < high").select("token"), "token")
     row = F.struct("set_id", "component", "n", "wanted", "pos")
     rest = (100 + percent) * (F.col("n") - F.col("pos") + F.col("wanted") - 1)
     smaller = posts.where(rest >= 2 * percent * F.col("n")).select(
