@@ -169,8 +169,18 @@ def size_class(n: Column) -> Column:
     return F.floor(F.log(n.cast("double")) / F.log(F.lit(SIZE_STEP)) + 1e-9).cast("int")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of the pairs ``a``, ``b`` those whose sets are similar enough."""
+def verified(pairs: DataFrame, firsts: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """Of the pairs ``a``, ``b`` those whose sets are similar enough.
+
+    Only texts that a pair needs are read again; ``firsts`` has the id of one text for each set.
+    """
+    pairs = saved(pairs, "pairs")
+    asked = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    needed = saved(firsts.join(asked, "set_id").select(F.col("id").alias("own")).distinct(), "needed")
+    if needed.count() <= SENT_IDS:
+        needed = F.broadcast(needed)
+    texts = rows.join(needed, F.col("id").eqNullSafe(F.col("own")), "left_semi")
+    sets = saved(whole_sets(texts, words), "sets")
     left = sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("tokens_a"))
     right = sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("tokens_b"))
     both = F.size(F.array_intersect("tokens_a", "tokens_b"))
@@ -252,13 +262,8 @@ def near_duplicates(
     leaders = posts.groupBy("token").agg(F.min(F.struct("pos", "set_id", "n", "wanted")).alias("leader"))
     posts = saved(posts.join(leaders, "token"), "postings")
 
-    needed = saved(firsts.join(posts.select("set_id").distinct(), "set_id").select(F.col("id").alias("own")).distinct(), "needed")
-    if needed.count() <= SENT_IDS:
-        needed = F.broadcast(needed)
-    texts = rows.join(needed, F.col("id").eqNullSafe(F.col("own")), "left_semi")
-    sets = saved(whole_sets(texts, words), "sets")
-    linked = components(verified(leader_pairs(posts, percent), sets, percent))
-    others = verified(other_pairs(posts, linked, percent), sets, percent)
+    linked = components(verified(leader_pairs(posts, percent), firsts, rows, words, percent))
+    others = verified(other_pairs(posts, linked, percent), firsts, rows, words, percent)
     linked = components(linked.toDF("a", "b").unionByName(others)).withColumnRenamed("node", "set_id")
 
     firsts = firsts.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
