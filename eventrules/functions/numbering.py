@@ -1,57 +1,30 @@
-"""Dense 1-based numbering of rows in a total order, without a global window.
-
-``row_number()`` over an un-partitioned window moves every row to one task.
-Here the rows are range-partitioned and sorted by the order keys (a normal
-distributed sort), each row takes its index inside its partition from
-``monotonically_increasing_id``, and a tiny table of per-partition counts
-(one row per partition) turns those into global positions.  The order keys
-must identify a row uniquely, so that a recomputation after a lost task
-numbers every row the same way.
-"""
+"""Dense 1-based numbering of topic messages, without a window over all rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_PARTITION_SHIFT = 33  # monotonically_increasing_id = partition id << 33 | row index
+#: Messages of a topic partition are ranked in ranges of so many offsets.
+OFFSETS = 100_000
 
 
-def number_rows(
-    df: DataFrame, order: Sequence[str | Column], name: str, partitions: int | None = None
-) -> DataFrame:
-    """Add column ``name`` = 1-based rank of each row by ``order`` (unique keys).
+def number_rows(df: DataFrame, partition: str, offset: str, name: str) -> DataFrame:
+    """Add column ``name``, the 1-based rank of each row by ``partition`` and ``offset``; NULLs come first.
 
-    The range partitioning names its partition count, so adaptive execution
-    does not coalesce it and both uses of it see the same partition ids.
+    Rows are ranked within fixed ranges of offsets, and the rows of all earlier ranges are added. The ranges follow
+    from the values alone, so every step that works them out again gets the same ones. Only the table of ranges, one
+    row for each, is ordered as a whole.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    tagged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn(
-            "_idx",
-            F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), _PARTITION_SHIFT),
-        )
-    )
-    starts = (
-        tagged.groupBy("_pid")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        # One row per partition: a window over this small table is cheap.
-        .withColumn(
-            "_start",
-            F.coalesce(
-                F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ),
-        )
-        .select("_pid", "_start")
+    ranges = ["_part", "_range"]
+    ranged = df.withColumns({"_part": F.col(partition), "_range": F.floor(F.col(offset) / OFFSETS)})
+    before = Window.orderBy(*ranges).rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy(*ranges).agg(F.count("*").alias("_n"))
+    starts = starts.select(
+        F.col("_part").alias("_p"), F.col("_range").alias("_r"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")
     )
-    return (
-        tagged.join(F.broadcast(starts), "_pid")
-        .withColumn(name, (F.col("_start") + F.col("_idx") + 1).cast("long"))
-        .drop("_pid", "_idx", "_start")
+    ranked = ranged.withColumn("_rank", F.row_number().over(Window.partitionBy(*ranges).orderBy(offset)))
+    same = F.col("_part").eqNullSafe(F.col("_p")) & F.col("_range").eqNullSafe(F.col("_r"))
+    return ranked.join(starts, same).withColumn(name, F.col("_start") + F.col("_rank")).drop(
+        "_part", "_range", "_rank", "_p", "_r", "_start"
     )

@@ -2,7 +2,7 @@
 
 An event is any JSON object; only its top-level keys are addressable, with
 exact case, and a key such as ``a.b`` is one literal name.  Each message is
-parsed once with ``try_parse_json``; the parsed VARIANT gives both the field
+parsed once with ``parse_whole``; the parsed VARIANT gives both the field
 texts that rules compare and the whole document for the JSON output.
 
 Messages that cannot be events keep their row and get an ``error``:
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventrules.functions.jsontext import element_json_text, is_nested, value_text
+from eventrules.functions.jsontext import element_json_text, is_nested, parse_whole, value_text
 
 MATCHED_RULES = "matched_rules"
 
@@ -64,7 +64,7 @@ def decode_json_events(df: DataFrame, value_col: str = "value") -> DataFrame:
     ``value_col`` holds the event text.  Rows are never dropped here; callers
     split good and bad rows on ``error``.
     """
-    parsed = df.withColumn("_parsed", F.try_parse_json(F.col(value_col)))
+    parsed = df.withColumn("_parsed", parse_whole(F.col(value_col)))
     return decode_variant_events(parsed, "_parsed").drop("_parsed")
 
 

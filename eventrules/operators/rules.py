@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventrules.functions.jsontext import kind_of, typed, typed_text, value_text
+from eventrules.functions.jsontext import kind_of, parse_whole, typed, typed_text, value_text
 from eventrules.functions.numbering import number_rows
 
 # The four conditions a rule may use.
@@ -117,7 +117,7 @@ def decode_rule_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     """
     v = F.col(value_col)
     out = (
-        df.withColumn("_obj", F.try_parse_json(v).try_cast(_VAR_MAP))
+        df.withColumn("_obj", parse_whole(v).try_cast(_VAR_MAP))
         .withColumn("_det", typed(F.try_element_at(F.col("_obj"), F.lit("detection"))))
         .withColumn("_title", typed(F.try_element_at(F.col("_obj"), F.lit("title"))))
         .withColumn(
@@ -168,7 +168,7 @@ def ingest_rules(rule_messages: DataFrame) -> DataFrame:
     ``rule_seq`` is the 1-based rank by topic order, refused rows included, so
     it does not change when the topic is read again.
     """
-    numbered = number_rows(rule_messages, ["kafka_partition", "kafka_offset"], "rule_seq")
+    numbered = number_rows(rule_messages, "kafka_partition", "kafka_offset", "rule_seq")
     return decode_rule_messages(numbered, "value")
 
 

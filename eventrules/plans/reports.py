@@ -74,8 +74,9 @@ def rule_hits_hourly(spark: SparkSession, base: str) -> DataFrame:
     ``msg_key`` may be null and then counts as its own host.  Summed over
     hosts and the hours of a day, it gives ``rule_hits_daily``.
     """
+    into_hour = F.make_dt_interval(mins=F.minute("kafka_ts"), secs=F.extract(F.lit("SECOND"), "kafka_ts"))
     return _matches(spark, base).groupBy(
-        "rule_seq", "msg_key", F.date_trunc("hour", "kafka_ts").alias("hour")
+        "rule_seq", "msg_key", (F.col("kafka_ts") - into_hour).alias("hour")
     ).agg(F.count(F.lit(1)).alias("n_hits"))
 
 
