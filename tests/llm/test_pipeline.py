@@ -8,12 +8,13 @@ def test_stages_keep_clean_documents(spark, data_dir):
     base = str(data_dir / "sf0.01")
     docs = spark.read.parquet(f"{base}/documents.parquet")
     labels = spark.read.parquet(f"{base}/labels.parquet")
-    clean = labels.where("quality = 1 and toxic = 0").select("doc_id")
+    long_enough = docs.where(F.size(F.split(F.trim("text"), r"\s+")) >= 20).select("doc_id")  # shorter texts are rejected
+    clean = labels.where("quality = 1 and toxic = 0").join(long_enough, "doc_id").select("doc_id")
     for _, stage in corpus_pipeline.STAGES[:2]:
         kept = stage(spark, docs, base).cache()
         assert kept.columns == docs.columns
         before, after = (d.join(clean, "doc_id", "left_semi").count() for d in (docs, kept))
-        assert after >= 0.98 * before and kept.count() < docs.count()
+        assert after >= 0.99 * before and kept.count() < docs.count()
         docs = kept
 
 
