@@ -15,9 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventrules.functions.workspace import saved
 from eventrules.llm.texts import BoundedCache, lower_words, per_text
 
 PUNCTUATION = (string.punctuation + "¿¡«»„“”…").replace("'", "")
@@ -60,35 +61,32 @@ def sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def telling_terms(hashes: np.ndarray, toxic: np.ndarray, n_docs: tuple[int, int], most: int) -> np.ndarray:
-    """The ``most`` terms whose share differs most between the classes, by the likelihood ratio, sorted by hash.
+def telling_terms(examples: DataFrame, most: int) -> np.ndarray:
+    """The ``most`` terms whose share differs most between the classes, by the likelihood ratio, sorted by hash."""
+    texts = examples.agg(F.count("*"), F.sum("label")).first()
+    share = (texts[1] or 0) / max(1, texts[0])
+    counts = examples.select("label", F.explode("terms").alias("term")).groupBy("term")
+    counts = counts.agg(F.count("*").alias("total"), F.sum("label").alias("toxic"))
 
-    ``hashes`` has an entry for each text and term, ``toxic`` the text's label.
-    """
-    terms, place = np.unique(hashes, return_inverse=True)
-    in_toxic = np.bincount(place, toxic, len(terms))
-    total = np.bincount(place, minlength=len(terms))
-    share = n_docs[1] / max(1, sum(n_docs))
-    ratio = np.zeros(len(terms))
-    for seen, expected in ((in_toxic, total * share), (total - in_toxic, total * (1 - share))):
-        some = seen > 0
-        ratio[some] += 2 * seen[some] * np.log(seen[some] / expected[some])
-    best = np.argsort(-ratio, kind="stable")[:most]
-    return np.sort(terms[best[(ratio[best] > 10) & (total[best] > 2)]])
-
-
-def train(samples: list[tuple[np.ndarray, int]], terms: int, rank: int, epochs: int, seed: int) -> FactorizationMachine:
-    """Fits term hashes with their labels by mini-batches with adaptive steps."""
-    labels = np.array([y for _, y in samples], np.float64)
-    lengths = [len(x) for x, _ in samples]
-    flat = np.concatenate([x for x, _ in samples] or [np.empty(0, np.int64)])
-    hashes = telling_terms(flat, np.repeat(labels, lengths), (int((labels == 0).sum()), int(labels.sum())), terms)
+    def part(seen: Column, expected: Column) -> Column:
+        return F.when(seen > 0, 2 * seen * F.ln(seen / expected)).otherwise(0.0)
+
+    total, toxic = F.col("total"), F.col("toxic")
+    ratio = part(toxic, total * share) + part(total - toxic, total * (1 - share))
+    best = counts.withColumn("ratio", ratio).where("ratio > 10 AND total > 2").orderBy(F.desc("ratio"), "term")
+    return np.sort(best.limit(most).select("term").toArrow()["term"].to_numpy())
+
+
+def train(
+    hashes: np.ndarray, samples: list[np.ndarray], labels: np.ndarray, rank: int, epochs: int, seed: int
+) -> FactorizationMachine:
+    """Fits samples, each the hashes of its terms, with their labels by mini-batches with adaptive steps."""
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     rng = np.random.default_rng(seed)
     model = FactorizationMachine(
         hashes, float(np.log(share / (1 - share))), np.zeros(len(hashes)), rng.normal(0, 0.01, (len(hashes), rank))
     )
-    rows = [np.searchsorted(hashes, x[np.isin(x, hashes)]) for x, _ in samples]
+    rows = [np.searchsorted(hashes, x) for x in samples]
     sums = [np.full_like(p, 1e-6) for p in (np.zeros(1), model.weights, model.factors)]
     for _ in range(epochs if len(hashes) else 0):
         order = rng.permutation(len(rows))
@@ -129,12 +127,15 @@ def fit(
         return lambda t: (sorted(term_set(t, known)),)
 
     hashed = per_text("terms array<long>", prepare)
-    examples = docs.select(doc_id, text).join(F.broadcast(rows), doc_id).select(hashed(F.col(text)).alias("x"), "_label")
-    examples = examples.select("x.terms", "_label").limit(2 * sample).toArrow()
-    found = examples["terms"].to_pylist()
-    return train(
-        [(np.array(x, np.int64), y) for x, y in zip(found, examples["_label"].to_pylist())], terms, rank, epochs, seed
-    )
+    examples = docs.select(doc_id, text).join(F.broadcast(rows), doc_id)
+    examples = examples.select(hashed(F.col(text)).alias("x"), F.col("_label").cast("long").alias("label"))
+    examples = saved(examples.select("x.terms", "label").limit(2 * sample), "toxicity-examples")
+    hashes = telling_terms(examples, terms)
+    # Only these terms come to the driver, so long texts take no more room there than others
+    told = examples.select(F.array_intersect("terms", F.lit(hashes.tolist()).cast("array<long>")).alias("terms"), "label")
+    told = told.toArrow()
+    samples = [np.array(x.as_py(), np.int64) for x in told["terms"]]
+    return train(hashes, samples, told["label"].to_numpy().astype(np.float64), rank, epochs, seed)
 
 
 def score_toxicity(
