@@ -235,20 +235,21 @@ def detect_event_files_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_match_json_job(spark: SparkSession, base: str) -> DataFrame:
-    from eventrules.operators.encode import encode_matches
+    from eventrules.operators.encode import UNFINISHED, encode_matches, with_unfinished_json
 
-    ev = events(spark, base)
-    m = D.detect(ev, rule_set(rules(spark, base)), KEYS + ["doc"])
+    ev = with_unfinished_json(events(spark, base))
+    m = D.detect(ev, rule_set(rules(spark, base)), KEYS + [UNFINISHED])
     return encode_matches(m).select("record_id", "match_no", "value")
 
 
 def refeed_matches_job(spark: SparkSession, base: str) -> DataFrame:
     """Run detection over the written match records, as a second pass would."""
-    from eventrules.operators.encode import encode_matches
+    from eventrules.operators.encode import UNFINISHED, encode_matches, with_unfinished_json
     from eventrules.operators.events import decode_json_events
 
     rr = rule_set(rules(spark, base))
-    first = encode_matches(D.detect(events(spark, base), rr, KEYS + ["doc"])).select(
+    landed = with_unfinished_json(events(spark, base))
+    first = encode_matches(D.detect(landed, rr, KEYS + [UNFINISHED])).select(
         F.col("record_id").alias("src_record_id"), F.col("match_no").alias("src_match_no"), "value"
     )
     second = D.detect(decode_json_events(first, "value"), rr, ["src_record_id", "src_match_no"])

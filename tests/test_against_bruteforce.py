@@ -1,5 +1,6 @@
 """Library output equals a plain-Python oracle on the landed tables, odd rows included."""
 
+import json
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -123,3 +124,42 @@ def test_rule_hits_hourly(spark, tables):
     for (seq, _, hour), n in got.items():
         daily[(seq, hour.date())] += n
     assert dict(daily) == {(r.rule_seq, r.day): r.n_hits for r in reports.rule_hits_daily(spark, base).collect()}
+
+
+def _annotated(event, detected):
+    """The event as the match output holds it: old annotation elements as they were, then the new titles."""
+    old = event.get("matched_rules", [])
+    return {**event, "matched_rules": old + detected[len(old):]}
+
+
+def _written(events, valid):
+    """(record_id, match_no, annotated event) of every hit."""
+    for e in events:
+        fields, old, err = bf.decode_event(e["value"])
+        if not err:
+            for _, _, n, mr in bf.detect(fields, old, valid):
+                yield e["record_id"], n, json.dumps(_annotated(bf.parse(e["value"])[1], mr), sort_keys=True)
+
+
+def test_match_json(spark, tables):
+    base, (_, valid, events) = tables
+    got = Counter(
+        (r.record_id, r.match_no, json.dumps(bf.parse(r.value)[1], sort_keys=True))
+        for r in jobs.export_match_json_job(spark, base).collect()
+    )
+    assert got == Counter(_written(events, valid))
+
+
+def test_second_pass_reads_numbers_as_written(spark, data_dir, tmp_path):
+    base = data_dir / "sf0.001"
+    landed = pq.read_table(base / "event_messages.parquet")
+    chosen = [i for i, v in enumerate(landed["value"].to_pylist()) if v and ('"duration": 1.0,' in v or "matched_rules" in v)]
+    pq.write_table(landed.take(chosen[:12]), tmp_path / "event_messages.parquet")
+    pq.write_table(pq.read_table(base / "rule_messages.parquet"), tmp_path / "rule_messages.parquet")
+    _, valid, events = _oracle(tmp_path)
+    want = Counter()
+    for record_id, n, text in _written(events, valid):
+        for seq, title, m, mr in bf.detect(*bf.decode_event(text)[:2], valid):
+            want[(record_id, n, seq, title, m, tuple(mr))] += 1
+    rows = jobs.refeed_matches_job(spark, str(tmp_path)).collect()
+    assert want and Counter((*r[:5], tuple(r.matched_rules)) for r in rows) == want
