@@ -1,6 +1,7 @@
 """Library output equals a plain-Python oracle on the landed tables, odd rows included."""
 
 import json
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -153,8 +154,11 @@ def test_match_json(spark, tables):
 def test_second_pass_reads_numbers_as_written(spark, data_dir, tmp_path):
     base = data_dir / "sf0.001"
     landed = pq.read_table(base / "event_messages.parquet")
-    chosen = [i for i, v in enumerate(landed["value"].to_pylist()) if v and ('"duration": 1.0,' in v or "matched_rules" in v)]
-    pq.write_table(landed.take(chosen[:12]), tmp_path / "event_messages.parquet")
+    texts = [v or "" for v in landed["value"].to_pylist()]
+    chosen = [i for i, v in enumerate(texts) if re.search(r'"duration"\s*:\s*1\.0\b', v)][:6]
+    assert chosen
+    chosen += [i for i, v in enumerate(texts) if "matched_rules" in v][:4]
+    pq.write_table(landed.take(chosen), tmp_path / "event_messages.parquet")
     pq.write_table(pq.read_table(base / "rule_messages.parquet"), tmp_path / "rule_messages.parquet")
     _, valid, events = _oracle(tmp_path)
     want = Counter()
