@@ -57,3 +57,31 @@ def test_empty_tables(odd_docs):
     model = bloom_model.fit(odd_docs.limit(0), log_bits=16)
     assert bloom_model.score(odd_docs.limit(0), model).count() == 0
     assert bloom_model.score(odd_docs, model).count() == odd_docs.count()
+
+
+def test_filter_grows_until_every_n_gram_is_in(spark):
+    texts = [" ".join(f"w{(i * 37 + j * j) % 4000}" for j in range(300)) for i in range(200)]
+    train = spark.createDataFrame([(t,) for t in texts + texts], "text string")
+    counts = Counter(p for t in texts + texts for p in zip(t.split(), t.split()[1:]))
+    model = bloom_model.fit(train, log_bits=12)
+    spelled = bloom_model.BoundedCache(bloom_model.xxhash.xxh64_intdigest)
+    pairs = list(counts)
+    keys = np.concatenate([bloom_model.grams(bloom_model.word_hashes(" ".join(p), spelled))[1] for p in pairs])
+    true = np.floor(np.log([counts[p] for p in pairs]) / np.log(bloom_model.LEVEL_STEP) + 1e-9).astype(int) + 1
+    found = bloom_model.levels(keys, model.bits)
+    assert (found >= true).all() and (found == true).mean() > 0.9
+
+
+def test_split_filter_scores_alike(spark, odd_docs, data_dir):
+    docs = spark.read.parquet(str(data_dir / "sf0.001/documents.parquet")).select("doc_id", "text")
+    docs = docs.unionByName(odd_docs.select("doc_id", "text")).repartition(3)
+    train = docs.where("doc_id % 3 = 0")
+    whole, split = (
+        bloom_model.score(docs.withColumn("copy", F.col("text")), bloom_model.fit(train, log_bits=16, whole_bits=b)).toPandas()
+        for b in (30, 10)
+    )
+    order = ["doc_id", "copy"]
+    whole, split = (rows.sort_values(order, ignore_index=True) for rows in (whole, split))
+    assert len(whole) == docs.count() and list(whole.columns) == list(split.columns)
+    for name in whole.columns:
+        assert np.allclose(whole[name], split[name]) if name not in order else whole[name].equals(split[name])
