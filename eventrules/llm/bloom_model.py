@@ -4,7 +4,6 @@ Words and word pairs are counted over all training texts. The filter holds every
 an n-gram of level 5 is entered five times, as itself with the numbers 1 to 5. Asking for 1, 2, 3 and so on until the
 filter says no gives the level back. The filter grows with the number of entries, so that every counted n-gram is in it.
 It is broadcast up to a size; a larger one stays a table of parts by hash, and the n-grams of the texts are sent to them.
-Pairs seen once are never entered.
 
 A word's probability after another is its pair's count, smoothed towards the word's own share.
 """
@@ -65,7 +64,7 @@ def blocks(texts: Iterator[pa.Array], known: BoundedCache) -> Iterator[list[np.n
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
-    """``gram`` and ``count`` of all tokens, and of the pairs that come twice or more."""
+    """``gram`` and ``count`` of all tokens and pairs."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = BoundedCache(xxhash.xxh64_intdigest)
@@ -86,7 +85,7 @@ def count_grams(texts: DataFrame) -> DataFrame:
             yield counted()
 
     counts = texts.mapInArrow(task, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
-    return saved(counts.where(is_word(F.col("gram")) | (F.col("count") > 1)), "ngram-counts")
+    return saved(counts, "ngram-counts")
 
 
 def is_word(gram: Column) -> Column:

@@ -72,6 +72,14 @@ def test_filter_grows_until_every_n_gram_is_in(spark):
     assert (found >= true).all() and (found == true).mean() > 0.9
 
 
+def test_pairs_seen_once_count(spark):
+    train = spark.createDataFrame([("red fox",), ("blue hen",), ("red",), ("blue",)], "text string")
+    docs = spark.createDataFrame([("red fox",), ("red hen",)], "text string").withColumn("copy", F.col("text"))
+    model = bloom_model.fit(train, log_bits=16)
+    scores = {r.copy: r.score for r in bloom_model.score(docs, model, trust=1.0).collect()}
+    assert scores["red fox"] > scores["red hen"] + 0.1
+
+
 def test_split_filter_scores_alike(spark, odd_docs, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.001/documents.parquet")).select("doc_id", "text")
     docs = docs.unionByName(odd_docs.select("doc_id", "text")).repartition(3)
