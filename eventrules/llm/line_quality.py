@@ -4,6 +4,8 @@ A line fails as
   * punctuation: many of its words end in runs of symbols, such as ``text%%%`` or ``SALE!!``;
   * navigation: separators such as ``|`` stand between its words like between menu entries;
   * boilerplate: a licence or site notice, a repeat of an earlier line, or few different words said again and again.
+
+A long line can be a whole text. It loses only the sentences with a notice and the stretches that repeat few words.
 """
 
 from __future__ import annotations
@@ -26,6 +28,14 @@ NOTICE = re.compile(
     r"|terms of (?:use|service)|accept (?:all )?cookies|use of cookies|enable javascript|subscribe to our newsletter",
     re.IGNORECASE,
 )
+SENTENCE_END = re.compile(r"[.!?]+\s+")
+WORD = re.compile(f"[^{SPACES}]+")
+#: Words from which on a notice takes only its own sentence out of a line.
+LONG_LINE = 50
+#: Characters on either side of a notice's wording within which its sentence is looked for.
+REACH = 300
+#: Least words of a stretch. The share of different words falls with length, so longer lines are judged in stretches.
+STRETCH = 1000
 WINDOW = 8
 #: Odd multipliers, one for each place in a window of words.
 PLACES = np.random.default_rng(8).integers(1, 2**62, WINDOW, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -68,15 +78,66 @@ def repeated_words(words: list[str]) -> int:
     return int((np.cumsum(steps) > 0).sum())
 
 
-def fails(words: list[str], line: str, limits: Limits) -> bool:
-    """Whether one line breaks a rule."""
+def split_words(text: str) -> list[str]:
+    # Python's own white space is wider than the separators of words
+    return [w.decode() for w in text.encode("utf-8", "replace").split()]
+
+
+def without_notices(line: str) -> str:
+    """The line without the sentences that hold a notice."""
+    kept, done = [], 0
+    for notice in NOTICE.finditer(line):
+        first, last = notice.span()
+        if last <= done:
+            continue
+        start, end = max(done, first - REACH), min(len(line), last + REACH)
+        ends = [m.end() for m in SENTENCE_END.finditer(line, start, first)]
+        if ends:
+            start = ends[-1]
+        elif start > done:
+            start = line.find(" ", start, first) + 1 or first
+        if after := SENTENCE_END.search(line, last, end):
+            end = after.end()
+        elif end < len(line):
+            end = line.rfind(" ", last, end) + 1 or last
+        kept.append(line[done:start])
+        done = end
+    return "".join(kept) + line[done:]
+
+
+def stretches(line: str, n: int) -> list[str]:
+    """A line of ``n`` words in equal stretches of at least ``STRETCH`` words, which cover all of it."""
+    parts = max(1, n // STRETCH)
+    if parts == 1:
+        return [line]
+    starts = [m.start() for m in WORD.finditer(line)]
+    cuts = [0, *(starts[i * n // parts] for i in range(1, parts)), len(line)]
+    return [line[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
+def clean_line(words: list[str], line: str, limits: Limits) -> str:
+    """What stays of a line: all, nothing, or a long line's good parts."""
+
+    def few_different(words: list[str]) -> bool:
+        return len(words) >= 10 and len(set(words)) <= limits.distinct * len(words)
+
     n = len(words)
-    return (
-        sum(map(bool, map(NOISY_END.search, words))) >= limits.noisy * n
-        or (n > 2 and sum(w in SEPARATORS for w in words) >= limits.separators * n)
-        or NOTICE.search(line) is not None
-        or (n >= 10 and len(set(words)) <= limits.distinct * n)
-    )
+    if sum(map(bool, map(NOISY_END.search, words))) >= limits.noisy * n or (
+        n > 2 and sum(w in SEPARATORS for w in words) >= limits.separators * n
+    ):
+        return ""
+    if NOTICE.search(line):
+        if n < LONG_LINE:
+            return ""
+        line = without_notices(line)
+        words = split_words(line)
+    if not few_different(words):
+        if len(words) < 2 * STRETCH:
+            return line
+    elif 2 * repeated_words(words) > len(words):  # the same passage again and again, however long it is
+        return ""
+    parts = stretches(line, len(words))
+    return "".join(part for part in parts if not few_different(split_words(part)))
 
 
 def judge_text(text: str, limits: Limits) -> tuple:
@@ -84,8 +145,7 @@ def judge_text(text: str, limits: Limits) -> tuple:
     words: list[str] = []
     repeats = removed = 0
     for line in lines:
-        # Python's own white space is wider than the separators of words
-        own = [w.decode() for w in line.encode("utf-8", "replace").split()]
+        own = split_words(line)
         words += own
         if not own:
             kept.append(line)
@@ -93,10 +153,13 @@ def judge_text(text: str, limits: Limits) -> tuple:
         repeat = line in seen
         seen.add(line)
         repeats += repeat
-        if repeat or fails(own, line, limits):
-            removed += len(own)
-        else:
-            kept.append(line)
+        rest = "" if repeat else clean_line(own, line, limits)
+        if rest != line:
+            left = len(split_words(rest))
+            removed += len(own) - left
+            if not left:
+                continue
+        kept.append(rest)
     return (
         len(words),
         len(text) - sum(map(text.count, SPACES)),
