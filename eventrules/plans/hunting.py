@@ -47,16 +47,16 @@ def alert_spikes(spark: SparkSession, base: str, n_sigma: float = 3.0) -> DataFr
     )
 
 
-def alert_anomaly_score(spark: SparkSession, base: str, max_text: int = 64) -> DataFrame:
+def alert_anomaly_score(spark: SparkSession, base: str) -> DataFrame:
     """Score unmatched events by how unusual they are for their host.
 
     For each host, the probability of each event's field layout (its sorted
-    key list) and of each short field value (texts up to ``max_text``
-    characters) is estimated from the host's own traffic.  An event's score
-    is the surprisal of its layout plus the largest surprisal among its
-    values; ``rarest_field`` names the value that contributed.  Frequencies
-    are plain grouped counts joined back on (host, ...), so every step is a
-    shuffle on host-qualified keys.
+    key list) and of each field value that isn't empty is estimated from the
+    host's own traffic.  An event's score is the surprisal of its layout plus
+    the largest surprisal among its values; ``rarest_field`` names the value
+    that contributed.  Frequencies are plain grouped counts joined back on
+    (host, ...), so every step is a shuffle on host-qualified keys; values go
+    by their digest, however long they are.
     """
     ev = J.events(spark, base)
     hits = D.with_hits(D.attach_rules(ev, rule_set(J.rules(spark, base))))
@@ -71,14 +71,13 @@ def alert_anomaly_score(spark: SparkSession, base: str, max_text: int = 64) -> D
     layout_n = base_ev.groupBy(
         "host", F.array_join(F.array_sort(F.map_keys(FIELDS)), "\u0001").alias("layout")
     ).agg(F.count(F.lit(1)).alias("layout_n"))
-    values = base_ev.select("host", F.explode(FIELDS).alias("field", "text")).filter(
-        F.length("text").between(1, max_text)
-    )
-    value_n = values.groupBy("host", "field", "text").agg(F.count(F.lit(1)).alias("value_n"))
+    values = base_ev.select("host", F.explode(FIELDS).alias("field", "text")).filter(F.length("text") > 0)
+    value_n = values.groupBy("host", "field", F.md5("text").alias("digest")).agg(F.count(F.lit(1)).alias("value_n"))
     per_value = (
         quiet.select(*KEYS, "host", F.explode(FIELDS).alias("field", "text"))
-        .filter(F.length("text").between(1, max_text))
-        .join(value_n, ["host", "field", "text"])
+        .filter(F.length("text") > 0)
+        .select(*KEYS, "host", "field", F.md5("text").alias("digest"))
+        .join(value_n, ["host", "field", "digest"])
         .join(host_n, "host")
         .withColumn("surprisal", -F.log(F.col("value_n") / F.col("host_n")))
         .groupBy(*KEYS)
@@ -96,20 +95,22 @@ def alert_anomaly_score(spark: SparkSession, base: str, max_text: int = 64) -> D
     )
 
 
-def rule_suggestion(spark: SparkSession, base: str, min_support: int = 3, max_text: int = 128) -> DataFrame:
+def rule_suggestion(spark: SparkSession, base: str, min_support: int = 3) -> DataFrame:
     """Propose equality clauses that single out flagged events.
 
     Flagged events are those that arrived already carrying ``matched_rules``
     (an analyst or upstream tool marked them).  For each (field, text) of a
     flagged event, its count among flagged and among all other events gives a
     precision; clauses seen in at least ``min_support`` flagged events are
-    proposed as ready-to-send rule JSON, best precision first.
+    proposed as ready-to-send rule JSON, best precision first.  Texts of any
+    length are counted by their digest; only flagged events pass the text on.
     """
     ev = good_events(J.events(spark, base)).withColumn("flagged", F.col("old_matched_rules").isNotNull())
     pairs = ev.select("flagged", F.explode(F.map_filter(FIELDS, lambda k, _v: k != "matched_rules")).alias(
         "field", "text"
-    )).filter(F.length("text").between(1, max_text))
-    stats = pairs.groupBy("field", "text").agg(
+    )).filter(F.length("text") > 0)
+    stats = pairs.groupBy("field", F.md5("text").alias("digest")).agg(
+        F.max(F.when(F.col("flagged"), F.col("text"))).alias("text"),
         F.sum(F.col("flagged").cast("long")).alias("n_flagged"),
         F.sum((~F.col("flagged")).cast("long")).alias("n_other"),
     ).filter(F.col("n_flagged") >= min_support)
