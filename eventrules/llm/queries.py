@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrules.llm import (
-    bloom_model, bpe_chunks, html_text, jaccard_join, line_quality, packing, permutation_index, token_count, toxicity,
-    url_filter,
+    bloom_model, bpe_chunks, html_text, jaccard_join, line_quality, packing, permutation_index, secret_scan,
+    token_count, toxicity, url_filter,
 )
 
 URL_RULES = [
@@ -94,3 +94,21 @@ def score_documents(spark: SparkSession, base: str) -> DataFrame:
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
     scored = toxicity.score_toxicity(docs, toxicity_model(spark, base))
     return scored.select("doc_id", (id_remainder(F.col("doc_id"), 4) == 2).alias("held_out"), "score", "predicted")
+
+
+def spans_text(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    one = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+    return F.array_join(F.transform(spans, one), ",")
+
+
+def scan_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """The secrets of every document: how many of each form, and where all of them are."""
+    found = secret_scan.find_secrets(spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text"))
+    of_kind = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    known = F.filter("secrets", lambda s: s["kind"] != "literal")
+    return found.select(
+        "doc_id", of_kind("assign"), of_kind("access"), of_kind("hex"),
+        F.sha2(spans_text(known).cast("binary"), 256).alias("base_sha256"),
+        spans_text(F.col("secrets")).alias("spans"),
+    )
