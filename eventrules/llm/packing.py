@@ -12,6 +12,7 @@ documents, which fill no window, become sequences whose lengths are descending p
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -99,15 +100,40 @@ class Packer:
             yield window
 
 
+#: Printable ASCII without "<", which may begin a special token, and Latin letters with accents. Composing characters
+#: leaves such words as they are, and each letter has one small letter.
+PLAIN = re.compile("[!-;=-~À-ÖØ-öø-įĲ-ž]+")
+#: The vocabulary's own way to split a word, for plain words in small letters.
+PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ž]+|[0-9]|[^a-zß-öø-ž0-9]+")
+#: The vocabulary writes the bytes of a piece as characters: these bytes as themselves, the others from 256 on.
+SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+HIDDEN = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - SHOWN))}
+
+
 @lru_cache(maxsize=1)
 def word_ids(path: str) -> BoundedCache:
-    """Ids of a word as bytes. The vocabulary drops white space before it merges, so words are encoded alone."""
+    """Ids of a word as bytes. The vocabulary drops white space before it merges, so words are encoded alone.
+
+    Plain words are split here, and only pieces that weren't seen before are merged; others take all of the tokenizer's
+    steps.
+    """
     tokenizer = Tokenizer.from_file(path)
+    merge = tokenizer.model.tokenize
+
+    def piece_ids(piece: str) -> bytes:
+        if not piece.isascii():
+            piece = piece.encode().decode("latin-1").translate(HIDDEN)
+        return np.array([token.id for token in merge(piece)], "<u4").tobytes()
+
+    pieces = BoundedCache(piece_ids)
 
     def ids(word: bytes) -> bytes:
-        return np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        text = word.decode()
+        if (text.isascii() and text.isprintable() and "<" not in text) or PLAIN.fullmatch(text):
+            return b"".join(map(pieces.__getitem__, PIECES.findall(text.lower())))
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    return BoundedCache(ids)
+    return BoundedCache(ids, limit=800_000)
 
 
 def pack(
