@@ -1,71 +1,35 @@
-"""Clause and selection catalogs: the rule set flattened for per-clause reports.
+"""Clauses tested one by one, for reports on which of them find their field or hold.
 
-The per-clause reports (which clauses find their field, which equality or
-list clauses hold, ...) test every event against every clause.  As for
-detection, the clauses are packed into one broadcast row and each event
-walks the array; only holding pairs are emitted.
+Field texts of events are joined with the clauses on the field's name, and on the text as well where a clause asks for
+that very text.  Spark sends the clauses to all tasks while they are few.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventrules.operators.events import FIELDS, good_events
-from eventrules.operators.predicates import clause_holds, pack_clause, selection_holds
-from eventrules.operators.rules import rule_clauses, valid_rules
-
-
-def clause_catalog(rules: DataFrame, ops: tuple[str, ...] | None = None) -> DataFrame:
-    """One row: ``clauses`` = every clause of every valid rule, packed, optionally only ``ops``."""
-    rc = rule_clauses(rules)
-    packed = F.struct(
-        F.col("rule_seq"), F.col("selection"), F.col("clause_key"),
-        pack_clause(F.struct("field", "modifier", "kind", "text", "vals")).alias("c"),
-    )
-    cat = rc.select(packed.alias("x"))
-    if ops is not None:
-        cat = cat.filter(F.col("x.c.op").isin(*ops))
-    return cat.agg(F.collect_list("x").alias("clauses"))
-
-
-def clause_hits(events: DataFrame, catalog: DataFrame, keep: list[str], test) -> DataFrame:
-    """(event, clause) pairs where ``test(packed_clause, fields)`` holds."""
-    fields = F.col(FIELDS)
-    hits = F.filter("clauses", lambda x: test(x["c"], fields))
-    return (
-        good_events(events)
-        .crossJoin(F.broadcast(catalog))
-        .select(*keep, F.explode(hits).alias("h"))
-        .select(*keep, "h.rule_seq", "h.selection", "h.clause_key")
-    )
-
-
-def present(c: Column, fields: Column) -> Column:
-    return F.map_contains_key(fields, c["field"])
-
-
-def holds(c: Column, fields: Column) -> Column:
-    return clause_holds(c, fields)
-
-
-def selection_catalog(rules: DataFrame) -> DataFrame:
-    """One row: ``sels`` = every detection entry of every valid rule with packed clauses."""
-    s = valid_rules(rules).select("rule_seq", F.inline("selections"))
-    packed = F.struct(
-        F.col("rule_seq"), F.col("name").alias("selection"),
-        F.transform("clauses", pack_clause).alias("clauses"),
-    )
-    return s.agg(F.collect_list(packed).alias("sels"))
-
-
-def selection_hits(events: DataFrame, catalog: DataFrame, keep: list[str]) -> DataFrame:
-    """(event, selection) pairs where the selection holds."""
-    fields = F.col(FIELDS)
-    hits = F.filter("sels", lambda s: selection_holds(s["clauses"], fields))
-    return (
-        good_events(events)
-        .crossJoin(F.broadcast(catalog))
-        .select(*keep, F.explode(hits).alias("h"))
-        .select(*keep, "h.rule_seq", "h.selection")
-    )
+from eventrules.operators.events import field_text
+from eventrules.operators.predicates import clause_holds, pack_clause
+from eventrules.operators.rules import rule_clauses
+
+
+def clause_hits(events: DataFrame, rules: DataFrame, keep: list[str], op: str | None) -> DataFrame:
+    """(event, clause) pairs that hold, for clauses of valid rules with test ``op``.
+
+    Without ``op``, all clauses whose field the event has.
+    """
+    named = ["rule_seq", "selection", "clause_key"]
+    packed = pack_clause(F.struct("field", "modifier", "kind", "text", "vals")).alias("c")
+    clauses = rule_clauses(rules).select(*named, packed, F.col("field").alias("_field"))
+    texts = field_text(events, keep).withColumnsRenamed({"field": "_field", "text": "_text"})
+    on = ["_field"]
+    if op is not None:
+        clauses = clauses.where(F.col("c.op") == op)
+    if op in ("eq", "in"):
+        wanted = F.array("c.text") if op == "eq" else F.array_distinct("c.vals")
+        clauses, on = clauses.select("*", F.explode(wanted).alias("_text")), ["_field", "_text"]
+    pairs = texts.join(clauses, on)
+    if op not in (None, "eq", "in"):
+        pairs = pairs.where(clause_holds(F.col("c"), F.create_map("_field", "_text")))
+    return pairs.select(*keep, *named)

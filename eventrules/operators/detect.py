@@ -1,9 +1,9 @@
 """Detection: test every event against every rule and emit annotated matches.
 
-Plan shape: the decoded events are joined with a one-row, broadcast table that
-holds the whole packed rule set (``predicates.rule_set``).  Spark plans this as
-a broadcast nested-loop join against a single row, so events are never
-shuffled; every operator below is a projection over each event row.
+Plan shape: the rule set (``predicates.rule_set``) is a single value that every
+task holds, with an index from field texts to rules.  So events are neither
+joined nor shuffled, and each meets only the rules that may fire on it; every
+operator below is a projection over each event row.
 
 Match output follows the live job's in-place annotation:
 
@@ -17,29 +17,19 @@ Match output follows the live job's in-place annotation:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventrules.operators.events import FIELDS, OLD_MATCHES, good_events
-from eventrules.operators.predicates import BROADCAST_RULES, REFERENCE, rule_fires, rule_groups
+from eventrules.functions.workspace import saved
+from eventrules.operators.events import DOC, FIELDS, OLD_MATCHES, good_events
+from eventrules.operators.predicates import REFERENCE, RuleGroup, rule_fires, worked_out
 
 EVENT_KEYS = ["record_id", "kafka_partition", "kafka_offset"]
 MATCH_COLUMNS = ["rule_seq", "title", "match_no", "matched_rules"]
 
 
-def attach_rules(events: DataFrame, rule_row: DataFrame) -> DataFrame:
-    """Give every decoded event the packed rule array (a broadcast single row)."""
-    return good_events(events).crossJoin(F.broadcast(rule_row))
-
-
-def _applicable(as_of: str | None) -> Column:
-    rules = F.col("rules")
-    if as_of is None:
-        return rules
-    ts = F.col(as_of)
-    return F.filter(rules, lambda r: r["rule_ts"] <= ts)
-
-
 def _hit(r: Column) -> Column:
     return F.struct(r["rule_seq"].alias("rule_seq"), r["title"].alias("title"), r["rule_ts"].alias("rule_ts"))
 
@@ -47,36 +37,47 @@ def _hit(r: Column) -> Column:
 _HITS_TYPE = "array<struct<rule_seq:bigint,title:string,rule_ts:timestamp_ntz>>"
 
 
-def with_hits(df: DataFrame, semantics: str = REFERENCE, as_of: str | None = None) -> DataFrame:
-    """Add ``_hits``: the (rule_seq, title, rule_ts) of every hit in rule order, chaining applied.
+def with_hits(events: DataFrame, rules: list[RuleGroup], semantics: str = REFERENCE, as_of: str | None = None,
+              chained: bool = True) -> DataFrame:
+    """Decoded events with ``_hits``: the (rule_seq, title, rule_ts) of every hit in rule order.
 
-    One left fold over the rule array: the accumulator is the hit list so
+    One left fold over the possible rules: the accumulator is the hit list so
     far, and a non-empty list means the event now carries ``matched_rules``.
     Each rule is judged once; rules with a clause on ``matched_rules`` are
-    judged in the annotated form once the event has a hit.
+    judged in the annotated form once the event has a hit.  Without
+    ``chained`` each rule is judged on the event as landed.
+
+    Every further group of rules goes on from the hits of the groups before,
+    which are written first, so that no task holds more than one group.  The
+    parsed document isn't kept then.
     """
     fields = F.col(FIELDS)
 
     def step(acc: Column, r: Column) -> Column:
-        chained = (F.size(acc) > 0) & r["uses_mr"]
-        fire = F.when(chained, rule_fires(r, fields, True, semantics)).otherwise(
+        annotated = (F.size(acc) > 0) & r["uses_mr"]
+        fire = F.when(annotated, rule_fires(r, fields, True, semantics)).otherwise(
             rule_fires(r, fields, False, semantics)
         )
         return F.when(fire, F.array_append(acc, _hit(r))).otherwise(acc)
 
-    hits = F.aggregate(_applicable(as_of), F.array().cast(_HITS_TYPE), step)
-    return df.withColumn("_hits", hits).drop("rules")
+    df, hits = good_events(events), F.array().cast(_HITS_TYPE)
+    for i, group in enumerate(rules):
+        if i:
+            df, hits = saved(df.drop(DOC), "hits"), F.col("_hits")
+        df, possible = group.with_possible(df), F.col("_possible")
+        if as_of is not None:
+            possible = F.filter(possible, lambda r: r["rule_ts"] <= F.col(as_of))
+        if chained:
+            hits = F.aggregate(possible, hits, step)
+        else:
+            hits = F.concat(hits, F.transform(F.filter(possible, lambda r: rule_fires(r, fields, False, semantics)), _hit))
+        df = worked_out(df.withColumn("_hits", hits).drop("_possible"), "_hits")
+    return df
 
 
 def explode_hits(df: DataFrame, keep: list[str]) -> DataFrame:
-    """One record per hit with ``match_no`` and the cumulative ``matched_rules``.
-
-    ``posexplode_outer`` plus a NULL filter keeps the hit array from being
-    recomputed in a pushed-down ``size(...) > 0`` filter.
-    """
-    x = df.select(*keep, OLD_MATCHES, "_hits", F.posexplode_outer("_hits").alias("_pos", "_hit")).filter(
-        F.col("_pos").isNotNull()
-    )
+    """One record per hit with ``match_no`` and the cumulative ``matched_rules``."""
+    x = df.select(*keep, OLD_MATCHES, "_hits", F.posexplode("_hits").alias("_pos", "_hit"))
     titles = F.flatten(
         F.transform(F.slice("_hits", 1, F.col("_pos") + 1), lambda h: F.array(h["title"], F.lit("")))
     )
@@ -92,7 +93,7 @@ def explode_hits(df: DataFrame, keep: list[str]) -> DataFrame:
 
 def detect(
     events: DataFrame,
-    rule_row: DataFrame,
+    rules: list[RuleGroup],
     keep: list[str] | None = None,
     semantics: str = REFERENCE,
     as_of: str | None = None,
@@ -103,35 +104,29 @@ def detect(
     ``as_of`` names an event timestamp column: a rule applies only if its
     arrival time is at or before it (replay of what a live job saw).
     """
-    keep = list(keep or EVENT_KEYS)
-    hits = with_hits(attach_rules(events, rule_row), semantics, as_of)
-    return explode_hits(hits, keep)
+    return explode_hits(with_hits(events, rules, semantics, as_of), list(keep or EVENT_KEYS))
 
 
-def evaluate_rules(events: DataFrame, rule_row: DataFrame, keep: list[str] | None = None,
+def evaluate_rules(events: DataFrame, rules: list[RuleGroup], keep: list[str] | None = None,
                    semantics: str = REFERENCE) -> DataFrame:
     """Verdict of every valid rule on every decodable event, each rule judged alone."""
     keep = list(keep or EVENT_KEYS)
     fields = F.col(FIELDS)
-    verdicts = F.transform(
-        "rules",
-        lambda r: F.struct(r["rule_seq"].alias("rule_seq"), rule_fires(r, fields, False, semantics).alias("fires")),
-    )
-    return attach_rules(events, rule_row).select(*keep, F.inline(verdicts))
-
-
-def match_pairs(events: DataFrame, rule_row: DataFrame, keep: list[str] | None = None,
+    verdicts = []
+    for group in rules:
+        fired = F.filter("_possible", lambda r: rule_fires(r, fields, False, semantics))
+        judged = group.with_possible(good_events(events)).withColumn("_fired", F.transform(fired, lambda r: r["rule_seq"]))
+        both = F.array(F.struct(F.col("_rules").alias("rules"), F.col("_fired").alias("fired")))
+        verdict = F.flatten(F.transform(both, lambda x: F.transform(x["rules"], lambda r: F.struct(
+            r["rule_seq"].alias("rule_seq"), F.array_contains(x["fired"], r["rule_seq"]).alias("fires")))))
+        verdicts.append(judged.withColumn("_rules", group.rules).select(*keep, F.inline(verdict)))
+    return reduce(DataFrame.unionByName, verdicts)
+
+
+def match_pairs(events: DataFrame, rules: list[RuleGroup], keep: list[str] | None = None,
                 semantics: str = REFERENCE) -> DataFrame:
     """Firing (event, rule) pairs, each rule judged on the event as landed."""
-    keep = list(keep or EVENT_KEYS)
-    fields = F.col(FIELDS)
-    fired = F.filter("rules", lambda r: rule_fires(r, fields, False, semantics))
-    return attach_rules(events, rule_row).select(*keep, F.explode(fired).alias("_r")).select(
-        *keep,
-        F.col("_r.rule_seq").alias("rule_seq"),
-        F.col("_r.title").alias("title"),
-        F.col("_r.rule_ts").alias("rule_ts"),
-    )
+    return with_hits(events, rules, semantics, chained=False).select(*(keep or EVENT_KEYS), F.inline("_hits"))
 
 
 def matched_events(matches: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -147,132 +142,20 @@ def matched_events(matches: DataFrame, keys: list[str] | None = None) -> DataFra
     )
 
 
-def match_chained(events: DataFrame, rule_row: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def match_chained(events: DataFrame, rules: list[RuleGroup], keep: list[str] | None = None) -> DataFrame:
     """(event, rule) pairs whose chained verdict differs from the rule judged alone.
 
-    The fold carries the number of hits so far and the differing pairs; only
-    rules with a clause on ``matched_rules`` can differ, so only they are
-    judged twice.
+    Only rules with a clause on ``matched_rules`` that come after an event's
+    first hit can differ, so only they are judged twice.
     """
     keep = list(keep or EVENT_KEYS)
-    fields = F.col(FIELDS)
-    diff_type = "array<struct<rule_seq:bigint,plain:boolean,chained:boolean>>"
-    init = F.struct(F.lit(0).alias("n"), F.array().cast(diff_type).alias("diffs"))
-
-    def step(acc: Column, r: Column) -> Column:
-        plain = rule_fires(r, fields, False)
-        annotated = acc["n"] > 0
-        chained = rule_fires(r, fields, True)
-        differs = annotated & r["uses_mr"] & (plain != chained)
-        # A differing pair always has chained != plain, so the chained
-        # verdict decides the hit count.
-        return F.when(
-            differs,
-            F.struct(
-                (acc["n"] + F.when(chained, 1).otherwise(0)).alias("n"),
-                F.array_append(acc["diffs"], F.struct(
-                    r["rule_seq"].alias("rule_seq"), plain.alias("plain"), chained.alias("chained"))).alias("diffs"),
-            ),
-        ).otherwise(
-            F.struct((acc["n"] + F.when(plain, 1).otherwise(0)).alias("n"), acc["diffs"].alias("diffs"))
-        )
-
-    folded = F.aggregate(F.col("rules"), init, step)
-    return attach_rules(events, rule_row).select(*keep, F.inline(folded["diffs"]))
-
-
-# ------------------------------------------------------- rule sets of any size
-#
-# A rule set above the broadcast limit is cut into groups (``rule_groups``),
-# each broadcast on its own.  Chained annotation still needs the whole rule
-# order of an event, but only through one fact: the rule of its first hit.
-# Before it every rule is judged on the event as landed; after it, rules with a
-# clause on ``matched_rules`` are judged annotated.  So each group emits, per
-# event, the rules that fire in either state; a window over the event's
-# candidates (shuffled on the event's content, hits only) finds the first hit
-# and numbers the hits in rule order.
-#
-# The window key is the kept columns plus the event's exact content, so rows
-# that share a key but differ in content stay apart, and identical copies of
-# a row fall into one window: each copy brings the same candidates, so ranks
-# and title lists are taken over distinct rules and every copy keeps its own
-# records.
-
-
-def _group_candidates(events: DataFrame, group_row: DataFrame, keep: list[str], semantics: str,
-                      as_of: str | None) -> DataFrame:
-    fields = F.col(FIELDS)
-    judged = F.transform(
-        _applicable(as_of),
-        lambda r: F.struct(r.alias("r"), rule_fires(r, fields, False, semantics).alias("before")),
-    )
-    both = F.transform(judged, lambda x: F.struct(
-        x["r"]["rule_seq"].alias("rule_seq"),
-        x["r"]["title"].alias("title"),
-        x["r"]["rule_ts"].alias("rule_ts"),
-        x["before"].alias("before"),
-        F.when(x["r"]["uses_mr"], rule_fires(x["r"], fields, True, semantics)).otherwise(x["before"]).alias("after"),
-    ))
-    fired = F.filter(both, lambda x: x["before"] | x["after"])
-    content = F.to_json(F.struct(F.col(FIELDS).alias("f"), F.col(OLD_MATCHES).alias("m")))
-    extra = [F.col(as_of).alias("_as_of")] if as_of else []
-    return attach_rules(events, group_row).select(
-        *keep, OLD_MATCHES, *extra, content.alias("_content"), F.inline(fired)
-    )
-
-
-def detect_grouped(events: DataFrame, groups: list[DataFrame], keep: list[str] | None = None,
-                   semantics: str = REFERENCE, as_of: str | None = None) -> DataFrame:
-    """``detect`` over a rule set split into groups: the same records, one shuffle of the hits."""
-    keep = list(keep or EVENT_KEYS)
-    cand = _group_candidates(events, groups[0], keep, semantics, as_of)
-    for g in groups[1:]:
-        cand = cand.unionByName(_group_candidates(events, g, keep, semantics, as_of))
-    key = [*keep, "_content"] + (["_as_of"] if as_of else [])
-    by_event = Window.partitionBy(*key)
-    first = F.min(F.when(F.col("before"), F.col("rule_seq"))).over(by_event)
-    hits = cand.withColumn("_first", first).filter(
-        (F.col("rule_seq") == F.col("_first")) | ((F.col("rule_seq") > F.col("_first")) & F.col("after"))
-    )
-    # Ordered window, default RANGE frame: every hit up to and including this rule.
-    in_order = by_event.orderBy("rule_seq")
-    so_far = F.array_sort(F.collect_set(F.struct(F.col("rule_seq"), F.col("title"))).over(in_order))
-    titles = F.flatten(F.transform(so_far, lambda h: F.array(h["title"], F.lit(""))))
-    return hits.select(
-        *keep,
-        "rule_seq",
-        "title",
-        F.dense_rank().over(in_order).cast("int").alias("match_no"),
-        F.concat(F.coalesce(F.col(OLD_MATCHES), F.array().cast("array<string>")), titles).alias("matched_rules"),
-        "rule_ts",
-    )
-
-
-def detect_rules(events: DataFrame, rules: DataFrame, keep: list[str] | None = None,
-                 semantics: str = REFERENCE, as_of: str | None = None,
-                 max_rules: int = BROADCAST_RULES) -> DataFrame:
-    """``detect`` against a rule table of any size: one broadcast row when it fits, groups beyond."""
-    groups = rule_groups(rules, max_rules)
-    if len(groups) == 1:
-        return detect(events, groups[0], keep, semantics, as_of)
-    return detect_grouped(events, groups, keep, semantics, as_of)
-
-
-def match_pairs_rules(events: DataFrame, rules: DataFrame, keep: list[str] | None = None,
-                      semantics: str = REFERENCE, max_rules: int = BROADCAST_RULES) -> DataFrame:
-    """``match_pairs`` against a rule table of any size: pairs of each rule group, unioned."""
-    parts = [match_pairs(events, g, keep, semantics) for g in rule_groups(rules, max_rules)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def evaluate_rules_all(events: DataFrame, rules: DataFrame, keep: list[str] | None = None,
-                       semantics: str = REFERENCE, max_rules: int = BROADCAST_RULES) -> DataFrame:
-    """``evaluate_rules`` against a rule table of any size: verdicts of each rule group, unioned."""
-    parts = [evaluate_rules(events, g, keep, semantics) for g in rule_groups(rules, max_rules)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    fields, first = F.col(FIELDS), F.col("_first")
+    hit = with_hits(events, rules).select(*keep, FIELDS, F.get("_hits", F.lit(0))["rule_seq"].alias("_first"))
+    parts = []
+    for group in rules:
+        later = F.filter("_possible", lambda r: r["uses_mr"] & (r["rule_seq"] > first))
+        judged = F.transform(later, lambda r: F.struct(
+            r["rule_seq"].alias("rule_seq"), rule_fires(r, fields).alias("plain"), rule_fires(r, fields, True).alias("chained")))
+        after = group.with_possible(hit.where(first.isNotNull()))
+        parts.append(after.select(*keep, F.inline(judged)).where("plain != chained"))
+    return reduce(DataFrame.unionByName, parts)

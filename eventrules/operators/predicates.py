@@ -2,9 +2,10 @@
 
 Rules are data, not code: each valid rule is packed into a struct (its
 conditions already resolved to the selections they use) and the whole rule
-set into one array that is broadcast with the events.  The expressions below
-walk that array with ``transform`` / ``forall`` / ``exists``, so a new rule
-needs no new plan, and the same plan serves batch and streaming jobs.
+set into one array with an index (``RuleGroup``).  The expressions below walk
+the rules that the index gives for an event with ``transform`` / ``forall`` /
+``exists``, so a new rule needs no new plan, and the same plan serves batch
+and streaming jobs.
 
 Clause semantics (default, ``semantics="reference"``), with ``v`` the text of
 the event's field:
@@ -24,9 +25,11 @@ Logic is two-valued: no expression here returns NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventrules.functions.workspace import saved
+from eventrules.operators.events import FIELDS
 from eventrules.operators.rules import valid_rules
 
 MATCHED_RULES = "matched_rules"
@@ -107,46 +110,116 @@ def pack_rule(r_cols: dict[str, Column]) -> Column:
     )
 
 
-BROADCAST_RULES = 50_000  # most valid rules shipped to every task in one packed row
+MOST_RULES = 50_000  # most rules that every task holds at once
 
 
-def _packed(valid: DataFrame) -> DataFrame:
-    cols = {c: F.col(c) for c in ("rule_seq", "title", "condition", "selections", "kafka_ts")}
-    return valid.agg(F.sort_array(F.collect_list(pack_rule(cols))).alias("rules"))
+def _clause_gate(c: Column) -> Column:
+    """``struct(weight, keys)``: an event for which the clause holds has one of the keys; NULL if there is no such key.
+
+    The text of an equality or list clause singles out more events the longer it is; for other tests the field has to be
+    there.  The first hit adds ``matched_rules``, so a clause on it gives no key.
+    """
+    field = c["field"]
+    keys = (
+        F.when(c["op"] == "eq", F.array(F.xxhash64(field, c["text"])))
+        .when(c["op"] == "in", F.transform(c["vals"], lambda v: F.xxhash64(field, v)))
+        .otherwise(F.array(F.xxhash64(field)))
+    )
+    shortest = F.coalesce(F.array_min(F.transform(c["vals"], F.length)), F.lit(2**31 - 1))
+    weight = F.when(c["op"] == "eq", F.length(c["text"])).when(c["op"] == "in", shortest).otherwise(F.lit(-1))
+    return F.when(field != MATCHED_RULES, F.struct(weight.alias("weight"), keys.alias("keys")))
+
+
+def gate_keys(r: Column) -> Column:
+    """Keys of which an event must have one for packed rule ``r`` to fire; NULL if it can fire without any."""
+    gates = F.transform(r["sels"], lambda s: F.array_max(F.transform(s, _clause_gate)))
+    any_of = F.when(F.forall(gates, lambda g: g.isNotNull()), F.flatten(F.transform(gates, lambda g: g["keys"])))
+    return F.when(~r["negate"], F.when(r["all"], F.array_max(gates)["keys"]).otherwise(any_of))
+
+
+class RuleGroup:
+    """Packed rules in order, with an index from what events carry to the rules that it may make fire.
+
+    ``table`` has ``place`` (from 1), ``rule`` and ``keys``.  The index is a list of slots; each event key belongs to one
+    slot, which lists the places of the rules that have such a key.  The first slot has the rules without keys.  Both
+    lists are single values of a small query, so events aren't joined with anything, and an event costs as much as it
+    has fields and possible rules, however many rules there are.
 
+    Spark takes no subquery inside a higher-order function.  So the lists are columns at first, each used once, which
+    lets the optimizer put them where they are used instead of copying them into every row.
+    """
+
+    def __init__(self, table: DataFrame, size: int):
+        self.n_slots = 4 << size.bit_length()
+        self.rules = table.agg(F.transform(F.sort_array(F.collect_list(F.struct("place", "rule"))), lambda x: x["rule"])).scalar()
+        slots = F.coalesce(F.transform("keys", self._slot), F.array(F.lit(1).cast("long")))
+        filled = table.select(F.explode(slots).alias("slot"), "place")
+        every = table.sparkSession.range(1, self.n_slots + 2).select(F.col("id").alias("slot"), F.lit(None).cast("int").alias("place"))
+        lists = filled.unionByName(every).groupBy("slot").agg(F.collect_set("place").alias("places"))
+        self.index = lists.agg(
+            F.transform(F.sort_array(F.collect_list(F.struct("slot", "places"))), lambda x: x["places"])
+        ).scalar()
+
+    def _slot(self, key: Column) -> Column:
+        return F.pmod(key, F.lit(self.n_slots)) + 2
+
+    def with_possible(self, events: DataFrame) -> DataFrame:
+        """Events with ``_possible``: the rules that may fire on them, in order; all others don't."""
+        keys = F.flatten(F.transform(
+            F.map_entries(FIELDS), lambda e: F.array(F.xxhash64(e["key"], e["value"]), F.xxhash64(e["key"]))
+        ))
+        slots = F.array_distinct(F.concat(F.array(F.lit(1).cast("long")), F.transform(keys, self._slot)))
+        found = events.withColumn("_index", self.index).withColumn("_places", _picked("_index", slots))
+        places = F.sort_array(F.array_distinct(F.flatten("_places")))
+        found = found.withColumn("_rules", self.rules).withColumn("_possible", _picked("_rules", places))
+        return worked_out(found.drop("_index", "_places", "_rules"), "_possible")
+
+
+def worked_out(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with ``column`` as it is, but never worked out again for a filter on it.
+
+    Spark moves filters below the projection that makes their column, and so repeats its expressions.  It doesn't move
+    them below the step that takes a list apart, here a list of one.
+    """
+    return df.withColumn(column, F.explode_outer(F.array(column)))
+
+
+def _picked(items: str, places: Column) -> Column:
+    """The items at these places, from 1."""
+    one = F.struct(F.col(items).alias("items"), places.alias("places"))
+    return F.flatten(F.transform(F.array(one), lambda x: F.transform(
+        x["places"], lambda place: F.element_at(x["items"], place.cast("int")))))
 
-def rule_groups(rules: DataFrame, max_rules: int = BROADCAST_RULES) -> list[DataFrame]:
-    """The packed rule set as one or more one-row tables of at most ``max_rules`` rules each.
 
-    ``rule_seq`` numbers every rule message densely from 1, so cutting it into
-    ranges of ``max_rules`` bounds every group by construction; each group can
-    be broadcast on its own.  One small aggregate over the rule table decides
-    the number of groups.
+def grouped(packed: DataFrame, max_rules: int = MOST_RULES) -> list[RuleGroup]:
+    """Groups of at most ``max_rules`` from a table of packed ``rule``, in the order of their first fields.
+
+    The table is written once; counting it decides how many groups there are.
     """
-    valid = valid_rules(rules)
-    stats = valid.agg(F.count(F.lit(1)).alias("n"), F.max("rule_seq").alias("top")).first()
-    if stats["n"] <= max_rules:
-        return [_packed(valid)]
-    n_groups = -(-int(stats["top"]) // max_rules)
-    grouped = valid.withColumn("_group", F.floor((F.col("rule_seq") - 1) / max_rules))
-    return [_packed(grouped.filter(F.col("_group") == g)) for g in range(n_groups)]
+    ranged = packed.withColumn("group", F.floor((F.col("rule.rule_seq") - 1) / max_rules))
+    in_order = Window.partitionBy("group").orderBy("rule.rule_seq", "rule.title")
+    table = saved(ranged.select("group", F.row_number().over(in_order).alias("place"), "rule", gate_keys(F.col("rule")).alias("keys")), "rule-set")
+    sizes = table.groupBy("group").count().orderBy("group").collect()
+    return [RuleGroup(table.where(F.col("group") == r["group"]), r["count"]) for r in sizes] or [RuleGroup(table, 0)]
 
 
-def rule_set(rules: DataFrame, max_rules: int = BROADCAST_RULES) -> DataFrame:
-    """One row holding every valid rule, packed and sorted by ``rule_seq``.
+def rule_set(rules: DataFrame, max_rules: int = MOST_RULES) -> list[RuleGroup]:
+    """Every valid rule, packed, in groups by ``rule_seq``; a rule set of up to ``max_rules`` messages is one group.
 
-    The rule set is broadcast to every task.  Its size is checked first: a
-    rule set above ``max_rules`` rules is refused with an error instead of
-    being shipped to every executor.
+    ``rule_seq`` numbers every rule message densely from 1, so ranges of it bound the size of a group.
     """
-    valid = valid_rules(rules)
-    n = valid.count()
-    if n > max_rules:
-        raise ValueError(
-            f"rule set has {n} valid rules, above the broadcast limit of {max_rules}; "
-            "use rule_groups and the grouped detection operators"
-        )
-    return _packed(valid)
+    cols = {c: F.col(c) for c in ("rule_seq", "title", "condition", "selections", "kafka_ts")}
+    return grouped(valid_rules(rules).select(pack_rule(cols).alias("rule")), max_rules)
+
+
+def selection_set(rules: DataFrame, max_rules: int = MOST_RULES) -> list[RuleGroup]:
+    """Every entry of every valid rule as a rule of its own that fires when the entry holds; its title is the entry's name."""
+    entries = valid_rules(rules).select("rule_seq", "kafka_ts", F.inline("selections"))
+    cols = {
+        "rule_seq": F.col("rule_seq"), "title": F.col("name"), "condition": F.lit("selection"), "kafka_ts": F.col("kafka_ts"),
+        "selections": F.array(F.struct(F.lit("selection").alias("name"), "clauses")),
+    }
+    return grouped(entries.select(pack_rule(cols).alias("rule")), max_rules)
 
 
 def clause_holds(c: Column, fields: Column, chained: bool = False, semantics: str = REFERENCE) -> Column:

@@ -59,7 +59,7 @@ def alert_anomaly_score(spark: SparkSession, base: str) -> DataFrame:
     by their digest, however long they are.
     """
     ev = J.events(spark, base)
-    hits = D.with_hits(D.attach_rules(ev, rule_set(J.rules(spark, base))))
+    hits = D.with_hits(ev, rule_set(J.rules(spark, base)))
     quiet = (
         hits.filter(F.size("_hits") == 0)
         .withColumn("host", F.coalesce("msg_key", F.lit("")))

@@ -8,6 +8,8 @@ building blocks: the decoded events, the rule table and the packed rule set.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from eventrules.operators import catalog as C
 from eventrules.operators import detect as D
 from eventrules.operators.events import FIELDS, good_events, ingest_events
 from eventrules.operators.files import decode_event_files
-from eventrules.operators.predicates import STANDARD, rule_set
+from eventrules.operators.predicates import REFERENCE, STANDARD, rule_fires, rule_set, selection_set
 from eventrules.operators.rules import (
     decode_rules as decode_rule_entries,
     ingest_rules,
@@ -44,9 +46,9 @@ def rules(spark: SparkSession, base: str) -> DataFrame:
 
 
 def history_matches(spark: SparkSession, base: str, keep: list[str] | None = None, **kw) -> DataFrame:
-    """Chained detection of every landed event; rule sets above the broadcast limit go by groups."""
+    """Chained detection of every landed event."""
     ev = events(spark, base).withColumn("source", F.try_element_at(FIELDS, F.lit("source")))
-    return D.detect_rules(ev, rules(spark, base), keep or KEYS, **kw)
+    return D.detect(ev, rule_set(rules(spark, base)), keep or KEYS, **kw)
 
 
 # ---------------------------------------------------------------- ingestion
@@ -87,29 +89,28 @@ def validate_rules_job(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- clause tests
 
-def _clause_job(spark: SparkSession, base: str, ops, test) -> DataFrame:
-    cat = C.clause_catalog(rules(spark, base), ops)
-    return C.clause_hits(events(spark, base), cat, KEYS, test)
+def _clause_job(spark: SparkSession, base: str, op: str | None) -> DataFrame:
+    return C.clause_hits(events(spark, base), rules(spark, base), KEYS, op)
 
 
 def filter_present_job(spark: SparkSession, base: str) -> DataFrame:
-    return _clause_job(spark, base, None, C.present)
+    return _clause_job(spark, base, None)
 
 
 def filter_equals_job(spark: SparkSession, base: str) -> DataFrame:
-    return _clause_job(spark, base, ("eq",), C.holds)
+    return _clause_job(spark, base, "eq")
 
 
 def filter_in_list_job(spark: SparkSession, base: str) -> DataFrame:
-    return _clause_job(spark, base, ("in",), C.holds)
+    return _clause_job(spark, base, "in")
 
 
 def filter_contains_job(spark: SparkSession, base: str) -> DataFrame:
-    return _clause_job(spark, base, ("contains",), C.holds)
+    return _clause_job(spark, base, "contains")
 
 
 def filter_cidr_job(spark: SparkSession, base: str) -> DataFrame:
-    return _clause_job(spark, base, ("cidr",), C.holds)
+    return _clause_job(spark, base, "cidr")
 
 
 def field_counts(ev: DataFrame) -> DataFrame:
@@ -133,7 +134,8 @@ def filter_nontext_value_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def filter_selection_job(spark: SparkSession, base: str) -> DataFrame:
-    return C.selection_hits(events(spark, base), C.selection_catalog(rules(spark, base)), KEYS)
+    held = D.match_pairs(events(spark, base), selection_set(rules(spark, base)))
+    return held.select(*KEYS, "rule_seq", F.col("title").alias("selection"))
 
 
 def _condition_job(spark: SparkSession, base: str, condition: str) -> DataFrame:
@@ -160,35 +162,34 @@ def condition_one_of_job(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- detection
 
 def evaluate_rules_job(spark: SparkSession, base: str) -> DataFrame:
-    return D.evaluate_rules_all(events(spark, base), rules(spark, base))
+    return D.evaluate_rules(events(spark, base), rule_set(rules(spark, base)))
 
 
 def match_pairs_job(spark: SparkSession, base: str) -> DataFrame:
-    return D.match_pairs_rules(events(spark, base), rules(spark, base)).drop("rule_ts")
+    return D.match_pairs(events(spark, base), rule_set(rules(spark, base))).drop("rule_ts")
 
 
 def detect_history_job(spark: SparkSession, base: str) -> DataFrame:
     return history_matches(spark, base).select(*MATCH_OUT)
 
 
-RULE_GROUP_SIZE = 64  # rules per broadcast group in the grouped detection job
+RULE_GROUP_SIZE = 64  # rules that a task holds at once in the grouped detection job
 
 
 def detect_rule_groups_job(spark: SparkSession, base: str, group_size: int = RULE_GROUP_SIZE) -> DataFrame:
-    """Chained detection with the rule set cut into broadcast groups of ``group_size`` rules.
+    """Chained detection with the rule set cut into groups of ``group_size`` rules.
 
-    The path a rule set takes once it outgrows one broadcast: every group is
-    judged against every event map-side, and only the hit candidates are
-    shuffled (on the event) to fix the first hit and number the matches.  The
-    records equal ``detect_history_job``'s.
+    The path a rule set takes once it outgrows one task: each group goes on
+    from the hits of the groups before.  The records equal
+    ``detect_history_job``'s.
     """
     ev = events(spark, base).withColumn("source", F.try_element_at(FIELDS, F.lit("source")))
-    return D.detect_rules(ev, rules(spark, base), KEYS, max_rules=group_size).select(*MATCH_OUT)
+    return D.detect(ev, rule_set(rules(spark, base), group_size), KEYS).select(*MATCH_OUT)
 
 
 def matched_events_job(spark: SparkSession, base: str) -> DataFrame:
     """Events with a hit: computed from each event's hit array, so no shuffle."""
-    hits = D.with_hits(D.attach_rules(events(spark, base), rule_set(rules(spark, base))))
+    hits = D.with_hits(events(spark, base), rule_set(rules(spark, base)))
     return hits.filter(F.size("_hits") > 0).select(
         *KEYS,
         F.size("_hits").cast("int").alias("n_hits"),
@@ -216,17 +217,17 @@ def detect_standard_semantics_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def semantics_drift_job(spark: SparkSession, base: str) -> DataFrame:
-    rr = rule_set(rules(spark, base))
-    ev = events(spark, base)
+    """Pairs with one verdict under the default semantics and another under the standard one."""
     fields = F.col(FIELDS)
-    from eventrules.operators.predicates import REFERENCE, rule_fires
-
-    both = F.transform("rules", lambda r: F.struct(
-        r["rule_seq"].alias("rule_seq"),
-        rule_fires(r, fields, False, REFERENCE).alias("reference"),
-        rule_fires(r, fields, False, STANDARD).alias("standard"),
-    ))
-    return D.attach_rules(ev, rr).select(*KEYS, F.inline(both)).filter(F.col("reference") != F.col("standard"))
+    parts = []
+    for group in rule_set(rules(spark, base)):  # other rules fire under neither
+        both = F.transform("_possible", lambda r: F.struct(
+            r["rule_seq"].alias("rule_seq"),
+            rule_fires(r, fields, False, REFERENCE).alias("reference"),
+            rule_fires(r, fields, False, STANDARD).alias("standard"),
+        ))
+        parts.append(group.with_possible(good_events(events(spark, base))).select(*KEYS, F.inline(both)))
+    return reduce(DataFrame.unionByName, parts).filter(F.col("reference") != F.col("standard"))
 
 
 def detect_event_files_job(spark: SparkSession, base: str) -> DataFrame:

@@ -13,24 +13,13 @@ from pyspark.sql import functions as F
 
 from eventrules.operators.rules import valid_rules
 from eventrules.plans import jobs as J
-from eventrules.plans.reports import fired_sets, rule_overlap
+from eventrules.plans.reports import fired_sets, rule_overlap, sets_of
 
 
 def _distinct_event_sets(spark: SparkSession, base: str) -> DataFrame:
     """Fired rule sets per distinct (partition, offset): re-landed copies count once."""
-    from eventrules.operators import detect as D
-    from eventrules.operators.events import FIELDS
-    from eventrules.operators.predicates import rule_fires, rule_set
-
     ev = J.events(spark, base).dropDuplicates(["kafka_partition", "kafka_offset"])
-    fields = F.col(FIELDS)
-    fired = F.transform(F.filter("rules", lambda r: rule_fires(r, fields)), lambda r: r["rule_seq"])
-    return (
-        D.attach_rules(ev, rule_set(J.rules(spark, base)))
-        .select(fired.alias("rules"))
-        .filter(F.size("rules") > 0)
-        .groupBy("rules").agg(F.count(F.lit(1)).alias("n"))
-    )
+    return sets_of(ev, J.rules(spark, base))
 
 
 def minimal_rule_cover(spark: SparkSession, base: str) -> DataFrame:

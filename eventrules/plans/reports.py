@@ -136,14 +136,14 @@ def title_collisions(spark: SparkSession, base: str) -> DataFrame:
 
 def fired_sets(spark: SparkSession, base: str) -> DataFrame:
     """Distinct sets of fired rules with the number of event rows firing exactly that set."""
-    ev = J.events(spark, base)
-    fields = F.col(FIELDS)
-    from eventrules.operators.predicates import rule_fires
+    return sets_of(J.events(spark, base), J.rules(spark, base))
+
 
-    fired = F.transform(F.filter("rules", lambda r: rule_fires(r, fields)), lambda r: r["rule_seq"])
+def sets_of(events: DataFrame, rules: DataFrame) -> DataFrame:
+    """``rules``, a set that fires together, and ``n``, the number of ``events`` on which it does."""
     return (
-        D.attach_rules(ev, rule_set(J.rules(spark, base)))
-        .select(fired.alias("rules"))
+        D.with_hits(events, rule_set(rules), chained=False)
+        .select(F.col("_hits.rule_seq").alias("rules"))
         .filter(F.size("rules") > 0)
         .groupBy("rules")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -170,7 +170,7 @@ def rule_overlap(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hits_per_event_histogram(spark: SparkSession, base: str) -> DataFrame:
-    hits = D.with_hits(D.attach_rules(J.events(spark, base), rule_set(J.rules(spark, base))))
+    hits = D.with_hits(J.events(spark, base), rule_set(J.rules(spark, base)))
     return hits.groupBy(F.size("_hits").cast("int").alias("k")).agg(F.count(F.lit(1)).alias("n_events"))
 
 
@@ -189,18 +189,9 @@ def noisy_rules(spark: SparkSession, base: str, threshold: float = 0.5) -> DataF
 
 def retro_hunt(spark: SparkSession, base: str) -> DataFrame:
     """Pairs the live job never tested: the rule arrived after the event."""
-    ev = J.events(spark, base)
-    rr = rule_set(J.rules(spark, base))
-    later = D.attach_rules(ev, rr).withColumn(
-        "rules", F.filter("rules", lambda r: r["rule_ts"] > F.col("kafka_ts"))
-    )
-    fields = F.col(FIELDS)
-    from eventrules.operators.predicates import rule_fires
-
-    fired = F.filter("rules", lambda r: rule_fires(r, fields))
-    return later.select(*KEYS, F.col("kafka_ts").alias("event_ts"), F.explode(fired).alias("r")).select(
-        *KEYS, "r.rule_seq", "r.title", "event_ts", F.col("r.rule_ts").alias("rule_ts")
-    )
+    pairs = D.match_pairs(J.events(spark, base), rule_set(J.rules(spark, base)), KEYS + ["kafka_ts"])
+    later = pairs.where(F.col("rule_ts") > F.col("kafka_ts"))
+    return later.select(*KEYS, "rule_seq", "title", F.col("kafka_ts").alias("event_ts"), "rule_ts")
 
 
 def startup_gap_events(spark: SparkSession, base: str) -> DataFrame:
