@@ -22,17 +22,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Set behind a text before parsing, to see that the parser came to the end of it.
-END_MARK = "end of message"
-
-
 def parse_whole(text: Column) -> Column:
     """The text's JSON value as a VARIANT; NULL when it isn't JSON or something follows the value.
 
-    The parser stops after the first value. So the text becomes the first element of a list whose second is a mark.
+    The parser stops after the first value. So the text becomes the first element of a list whose second is the text's
+    own digest, which no text can hold in the same place.
     """
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))).try_cast("array<variant>")
-    whole = F.filter(F.array(marked), lambda x: (F.size(x) == 2) & (F.get(x, F.lit(1)).try_cast("string") == END_MARK))
+    mark = F.md5(text)
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))).try_cast("array<variant>")
+    whole = F.filter(F.array(marked), lambda x: (F.size(x) == 2) & (F.get(x, F.lit(1)).try_cast("string") == mark))
     return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 

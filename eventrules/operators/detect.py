@@ -75,9 +75,13 @@ def with_hits(events: DataFrame, rules: list[RuleGroup], semantics: str = REFERE
     return df
 
 
-def explode_hits(df: DataFrame, keep: list[str]) -> DataFrame:
-    """One record per hit with ``match_no`` and the cumulative ``matched_rules``."""
-    x = df.select(*keep, OLD_MATCHES, "_hits", F.posexplode("_hits").alias("_pos", "_hit"))
+def explode_hits(df: DataFrame, keep: list[str], unmatched: bool = False) -> DataFrame:
+    """One record per hit with ``match_no`` and the cumulative ``matched_rules``.
+
+    With ``unmatched``, an event without a hit gives one record as well, whose ``match_no`` is NULL.
+    """
+    each = F.posexplode_outer if unmatched else F.posexplode
+    x = df.select(*keep, OLD_MATCHES, "_hits", each("_hits").alias("_pos", "_hit"))
     titles = F.flatten(
         F.transform(F.slice("_hits", 1, F.col("_pos") + 1), lambda h: F.array(h["title"], F.lit("")))
     )

@@ -21,6 +21,8 @@ from eventrules.functions.jsontext import element_json_text, is_nested, parse_wh
 
 MATCHED_RULES = "matched_rules"
 
+LONG_NUMBER = "^-?[0-9][.][0-9]+E[0-9]{2,}$"
+
 # Columns added by decode_events.
 DOC = "doc"                # MAP<STRING, VARIANT>: the whole event, top level split out
 FIELDS = "fields"          # MAP<STRING, STRING>: text of every top-level field
@@ -65,7 +67,13 @@ def decode_json_events(df: DataFrame, value_col: str = "value") -> DataFrame:
     split good and bad rows on ``error``.
     """
     parsed = df.withColumn("_parsed", parse_whole(F.col(value_col)))
-    return decode_variant_events(parsed, "_parsed").drop("_parsed")
+    decoded = decode_variant_events(parsed, "_parsed").drop("_parsed")
+    # A VARIANT holds integers of more than 38 digits as doubles; their digits are taken from the message.
+    is_long = F.exists(F.map_values(FIELDS), lambda t: t.rlike(LONG_NUMBER))
+    landed = F.from_json(F.col(value_col), "map<string,string>")
+    digits = F.map_zip_with(FIELDS, landed, lambda _k, t, raw: F.when(
+        t.rlike(LONG_NUMBER) & raw.rlike("^-?[0-9]+$"), raw).otherwise(t))
+    return decoded.withColumn(FIELDS, F.when(is_long, digits).otherwise(F.col(FIELDS)))
 
 
 def ingest_events(event_messages: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrules.functions.partitioning import spread
+from eventrules.functions.workspace import run_dir, saved
 from eventrules.operators import catalog as C
 from eventrules.operators import detect as D
 from eventrules.operators.events import FIELDS, good_events, ingest_events
@@ -27,6 +28,7 @@ from eventrules.operators.rules import (
     validate_rules as refused_rules,
 )
 from eventrules.sources.landed import read_event_files, read_event_messages, read_rule_messages
+from eventrules.sources.sinks import publish_table, read_published
 
 KEYS = D.EVENT_KEYS
 MATCH_OUT = KEYS + ["rule_seq", "title", "match_no", "matched_rules"]
@@ -296,11 +298,52 @@ def rule_dry_run_job(spark: SparkSession, base: str, rule_json: str = DEFAULT_DR
 
 
 def rerun_detect_idempotent_job(spark: SparkSession, base: str) -> DataFrame:
-    """Write the batch detection twice to one folder; the folder holds one run's rows."""
-    from eventrules.functions.workspace import run_dir
-    from eventrules.sources.sinks import write_table
-
+    """Write the batch detection twice to one folder; readers find one run's rows."""
     out = run_dir(spark, "detect-history")
     for _ in range(2):
-        write_table(detect_history_job(spark, base), out)
-    return spark.read.parquet(out)
+        publish_table(detect_history_job(spark, base), out)
+    return read_published(spark, out)
+
+
+# ---------------------------------------------------------------- strict runs
+
+class RefusedMessages(ValueError):
+    """A strict run met messages that detection refuses; ``report`` has the first of each topic partition."""
+
+    def __init__(self, report: DataFrame):
+        first = report.orderBy("topic", "kafka_partition").first()
+        super().__init__(f"refused message, nothing was published: {first.asDict()}")
+        self.report = report
+
+
+def first_refused(events: DataFrame, rules: DataFrame) -> DataFrame:
+    """The first refused message of each topic partition, and how many offsets come before it."""
+    place = ["topic", "kafka_partition"]
+    columns = [*place, "kafka_offset", "record_id", F.col("error").alias("reason")]
+    messages = events.select(columns).unionByName(rules.select(columns))
+    first = messages.where("reason IS NOT NULL").groupBy(*place).agg(
+        F.min(F.struct("kafka_offset", "record_id", "reason")).alias("first")
+    )
+    before = messages.join(F.broadcast(first), place).where(F.col("kafka_offset") < F.col("first.kafka_offset"))
+    counts = before.groupBy(*place).agg(F.count_distinct("kafka_offset").alias("n"))
+    return first.join(counts, place, "left").select(*place, "first.*", F.coalesce("n", F.lit(0)).cast("long").alias("n_before"))
+
+
+def detect_strictly(spark: SparkSession, base: str, out: str) -> None:
+    """Publish the match records at ``out`` if no message is refused.
+
+    Otherwise raise ``RefusedMessages`` before anything is written, so that the output of earlier runs stays current.
+    """
+    report = saved(first_refused(events(spark, base), rules(spark, base)), "refused-messages")
+    if not report.isEmpty():
+        raise RefusedMessages(report)
+    publish_table(detect_history_job(spark, base), out)
+
+
+def detect_fail_fast_job(spark: SparkSession, base: str) -> DataFrame:
+    """A strict run's report: empty if it published its match records."""
+    try:
+        detect_strictly(spark, base, run_dir(spark, "strict-matches"))
+    except RefusedMessages as refused:
+        return refused.report
+    return first_refused(events(spark, base), rules(spark, base))

@@ -25,7 +25,15 @@ def test_text_after_the_value_is_refused(spark):
     # deliberately broken messages, made up for the test
     good = ['{"a": 1}', '\n {"a": [1, null]}\t ', "{}"]
     broken = ['{"a":1} xyz', '{"a":1}{"b":2}', '{"a":1}]', '{"a":1},{"b":2}', '{"a":1}}', "", " ", '{"a":1', None]
+    broken += ['{"a":1},"end of message"]', '{"a":1},"d41d8cd98f00b204e9800998ecf8427e"]']
     other = ["null", "7", "[1]"]
     found = ingest_events(topic(spark, good + broken + other)).orderBy("kafka_offset").select("error").collect()
     expected = [None] * len(good) + ["malformed_json"] * len(broken) + ["not_an_object"] * len(other)
     assert [r.error for r in found] == expected
+
+
+def test_long_integers_keep_their_digits(spark):
+    long = "12345678901234567890123456789012345678901234567890"
+    message = f'{{"n": {long}, "m": -{long}, "f": 1.5e60, "t": "1.5E60", "k": {long[:30]}}}'
+    (row,) = ingest_events(topic(spark, [message])).collect()
+    assert row.fields == {"n": long, "m": f"-{long}", "f": "1.5E60", "t": "1.5E60", "k": long[:30]}
