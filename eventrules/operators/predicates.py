@@ -50,7 +50,7 @@ def ipv4_number(text: Column) -> Column:
     return F.when(ok, value)
 
 
-def _ipv4_range(text: Column) -> Column:
+def ipv4_range(text: Column) -> Column:
     """``struct(lo, hi)`` of an ``a.b.c.d/n`` range (no mask: /32); NULL if malformed."""
     parts = [F.regexp_extract(text, _RANGE, i).try_cast("long") for i in range(1, 5)]
     has_mask = F.regexp_extract(text, _RANGE, 6) != ""
@@ -64,7 +64,7 @@ def _ipv4_range(text: Column) -> Column:
     return F.when(ok, F.struct(lo.alias("lo"), (lo + size - 1).alias("hi")))
 
 
-def _op(c: Column) -> Column:
+def clause_test(c: Column) -> Column:
     mod = c["modifier"]
     kind = c["kind"]
     return (
@@ -79,12 +79,12 @@ def pack_clause(c: Column) -> Column:
     """The fields a clause test needs, resolved once per rule instead of per event."""
     return F.struct(
         c["field"].alias("field"),
-        _op(c).alias("op"),
+        clause_test(c).alias("op"),
         (c["kind"] == "array").alias("is_list"),
         c["text"].alias("text"),
         c["vals"].alias("vals"),
         F.transform(c["vals"], lambda x: F.substring_index(x, "/", 1)).alias("prefixes"),
-        F.filter(F.transform(c["vals"], _ipv4_range), lambda r: r.isNotNull()).alias("ranges"),
+        F.filter(F.transform(c["vals"], ipv4_range), lambda r: r.isNotNull()).alias("ranges"),
     )
 
 
@@ -113,7 +113,7 @@ def pack_rule(r_cols: dict[str, Column]) -> Column:
 MOST_RULES = 50_000  # most rules that every task holds at once
 
 
-def _clause_gate(c: Column) -> Column:
+def clause_gate(c: Column) -> Column:
     """``struct(weight, keys)``: an event for which the clause holds has one of the keys; NULL if there is no such key.
 
     The text of an equality or list clause singles out more events the longer it is; for other tests the field has to be
@@ -132,7 +132,7 @@ def _clause_gate(c: Column) -> Column:
 
 def gate_keys(r: Column) -> Column:
     """Keys of which an event must have one for packed rule ``r`` to fire; NULL if it can fire without any."""
-    gates = F.transform(r["sels"], lambda s: F.array_max(F.transform(s, _clause_gate)))
+    gates = F.transform(r["sels"], lambda s: F.array_max(F.transform(s, clause_gate)))
     any_of = F.when(F.forall(gates, lambda g: g.isNotNull()), F.flatten(F.transform(gates, lambda g: g["keys"])))
     return F.when(~r["negate"], F.when(r["all"], F.array_max(gates)["keys"]).otherwise(any_of))
 
@@ -192,13 +192,13 @@ def _picked(items: str, places: Column) -> Column:
 
 
 def grouped(packed: DataFrame, max_rules: int = MOST_RULES) -> list[RuleGroup]:
-    """Groups of at most ``max_rules`` from a table of packed ``rule``, in the order of their first fields.
+    """Groups of at most ``max_rules`` from a table of packed ``rule`` and its gate ``keys``, by ``rule_seq``.
 
     The table is written once; counting it decides how many groups there are.
     """
     ranged = packed.withColumn("group", F.floor((F.col("rule.rule_seq") - 1) / max_rules))
     in_order = Window.partitionBy("group").orderBy("rule.rule_seq", "rule.title")
-    table = saved(ranged.select("group", F.row_number().over(in_order).alias("place"), "rule", gate_keys(F.col("rule")).alias("keys")), "rule-set")
+    table = saved(ranged.select("group", F.row_number().over(in_order).alias("place"), "rule", "keys"), "rule-set")
     sizes = table.groupBy("group").count().orderBy("group").collect()
     return [RuleGroup(table.where(F.col("group") == r["group"]), r["count"]) for r in sizes] or [RuleGroup(table, 0)]
 
@@ -209,7 +209,8 @@ def rule_set(rules: DataFrame, max_rules: int = MOST_RULES) -> list[RuleGroup]:
     ``rule_seq`` numbers every rule message densely from 1, so ranges of it bound the size of a group.
     """
     cols = {c: F.col(c) for c in ("rule_seq", "title", "condition", "selections", "kafka_ts")}
-    return grouped(valid_rules(rules).select(pack_rule(cols).alias("rule")), max_rules)
+    packed = valid_rules(rules).select(pack_rule(cols).alias("rule"))
+    return grouped(packed.withColumn("keys", gate_keys(F.col("rule"))), max_rules)
 
 
 def selection_set(rules: DataFrame, max_rules: int = MOST_RULES) -> list[RuleGroup]:
@@ -219,7 +220,8 @@ def selection_set(rules: DataFrame, max_rules: int = MOST_RULES) -> list[RuleGro
         "rule_seq": F.col("rule_seq"), "title": F.col("name"), "condition": F.lit("selection"), "kafka_ts": F.col("kafka_ts"),
         "selections": F.array(F.struct(F.lit("selection").alias("name"), "clauses")),
     }
-    return grouped(entries.select(pack_rule(cols).alias("rule")), max_rules)
+    packed = entries.select(pack_rule(cols).alias("rule"))
+    return grouped(packed.withColumn("keys", gate_keys(F.col("rule"))), max_rules)
 
 
 def clause_holds(c: Column, fields: Column, chained: bool = False, semantics: str = REFERENCE) -> Column:

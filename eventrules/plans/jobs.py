@@ -17,6 +17,7 @@ from eventrules.functions.partitioning import spread
 from eventrules.functions.workspace import run_dir, saved
 from eventrules.operators import catalog as C
 from eventrules.operators import detect as D
+from eventrules.operators.conditions import full_rules, match_full_rules
 from eventrules.operators.events import FIELDS, good_events, ingest_events
 from eventrules.operators.files import decode_event_files
 from eventrules.operators.predicates import REFERENCE, STANDARD, rule_fires, rule_set, selection_set
@@ -305,6 +306,14 @@ def rerun_detect_idempotent_job(spark: SparkSession, base: str) -> DataFrame:
     return read_published(spark, out)
 
 
+def detect_refused_rules_job(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of rules that only the full rule format can run; those that it can't run either are written as a report."""
+    rt = rules(spark, base)
+    left_out = full_rules(rt).where("program IS NULL").select("rule_seq", "title", "condition", "error", "detail")
+    publish_table(left_out, run_dir(spark, "rules-left-out"))
+    return match_full_rules(events(spark, base), rt, KEYS)
+
+
 # ---------------------------------------------------------------- strict runs
 
 class RefusedMessages(ValueError):
