@@ -14,13 +14,13 @@ from eventrules.llm import jaccard_join, line_quality, packing, queries, toxicit
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a model trained on the labelled ones doesn't find toxic."""
+    """Documents that a model trained on the labelled ones doesn't find toxic. NULL and empty texts are scored like others."""
     scored = toxicity.score_toxicity(docs, queries.toxicity_model(spark, sf_dir))
     return scored.where("predicted = 0").select(docs.columns)
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose lines are mostly text."""
+    """Documents whose lines are mostly text. Those without text go; rows that repeat are judged alike."""
     return line_quality.clean_lines(docs).where("kept").select(docs.columns)
 
 
@@ -29,14 +29,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows are told apart by their place in the table, so those without an id or with the same one are judged as well.
     """
-    placed = docs.withColumn("_row", F.monotonically_increasing_id())
-    groups = jaccard_join.near_duplicates(placed, doc_id="_row")
-    firsts = groups.where(F.col("_row") == F.col("component_id")).select("_row")
-    return placed.join(firsts, "_row", "left_semi").select(docs.columns)
+    row = "row" + "_" * max(map(len, docs.columns))  # no column is called that
+    placed = docs.withColumn(row, F.monotonically_increasing_id())
+    groups = jaccard_join.near_duplicates(placed, doc_id=row)
+    firsts = groups.where(F.col(row) == F.col("component_id")).select(row)
+    return placed.join(firsts, row, "left_semi").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences of up to 4096, one row for each piece of a document."""
+    """Token sequences of up to 4096, one row for each piece of a document. NULL and empty texts have an end token only."""
     return packing.pack(docs)
 
 

@@ -1,10 +1,11 @@
 """Main text of web pages by text-to-tag ratios.
 
 The standard library's parser streams its events into blocks, the lines of a page: a block ends wherever a
-block-level element starts or ends. Each block has a ratio of text characters to tags. The ratios are smoothed with a
-Gaussian kernel along the page, and blocks above a share of their spread seed the content. The content regions are the
-containers (article, main, section or the nearest division) that hold a seed; such a region is kept whole, so short
-paragraphs inside it stay. Elements that never hold content, by tag or by class name, are left out beforehand.
+block-level element starts or ends. Each block has a ratio of text characters to tags; text of links doesn't count. The
+ratios are smoothed with a Gaussian kernel along the page, and blocks whose own and smoothed ratio are above a share of
+the highest one are content. An ``article`` or ``main`` element is a hint that raises the ratios inside it. The regions
+(such an element or the nearest division) that hold content are kept whole, so short paragraphs inside them stay.
+Elements that never hold content, by tag or by class name, are left out beforehand.
 """
 
 from __future__ import annotations
@@ -33,25 +34,29 @@ REGIONS = frozenset("article main section div td body".split())
 #: Words of class and id names that mark adverts, notices, menus and reader comments.
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe"
-    r"|nav\w*|menu|breadcrumbs?|sidebar|side|footer|header|masthead|share|social|related|comments?|disqus|replies)"
+    r"|nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead|share|social|related|comments?|disqus|replies)"
     r"(?=$|[\s_-])",
     re.IGNORECASE,
 )
 #: A tag that a cut-off page ends in.
 UNFINISHED = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 KERNEL = np.exp(-0.5 * (np.arange(-2, 3) / 1.0) ** 2)
+#: How much more a block counts inside an article or main element.
+LANDMARK = 5.0
+#: Share of the highest ratio from which on a block is content.
+CONTENT = 0.1
 
 
 class Blocks(HTMLParser):
-    """Collects (text, number of tags, region) for each block outside the skipped elements."""
+    """Collects (text, ratio, region) for each block outside the skipped elements."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []  # tag, whether it is skipped, its region
-        self.blocks: list[tuple[str, int, int]] = []
+        self.blocks: list[tuple[str, float, int]] = []
         self.regions = ["page"]
         self.text: list[str] = []
-        self.tags = 0
+        self.tags = self.linked = 0
 
     def here(self) -> tuple[bool, int]:
         return self.open[-1][1:] if self.open else (False, 0)
@@ -59,8 +64,8 @@ class Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((text, self.tags, self.here()[1]))
-            self.tags = 0
+            self.blocks.append((text, max(1, len(text) - self.linked) / max(1, self.tags), self.here()[1]))
+            self.tags = self.linked = 0
         self.text.clear()
 
     def handle_starttag(self, tag, attrs):
@@ -92,12 +97,20 @@ class Blocks(HTMLParser):
             self.end_block()
         # an element left open ends with the one around it
         depth = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if depth is not None and not (tag in INLINE and self.open[-1][0] != tag):
+        if depth is None:
+            return
+        inner = [t for t, _, _ in self.open[depth + 1 :]]
+        if tag not in INLINE:
+            del self.open[depth:]
+        elif all(t in INLINE for t in inner):  # those left open inside go on behind the end, as part of what is around
             del self.open[depth:]
+            self.open += [(t, *self.here()) for t in inner]
 
     def handle_data(self, data):
         if not self.here()[0]:
             self.text.append(data)
+            if any(tag == "a" for tag, _, _ in self.open[-3:]):
+                self.linked += len(data)
 
 
 def main_text(html: str) -> str:
@@ -105,17 +118,14 @@ def main_text(html: str) -> str:
     parser.feed(UNFINISHED.sub("", html))
     parser.close()
     parser.end_block()
-    blocks = parser.blocks
-    landmarks = [b for b in blocks if parser.regions[b[2]] in ("article", "main")]
-    blocks = landmarks or blocks
-    if not blocks:
+    if not parser.blocks:
         return ""
-    ratios = np.array([len(text) / max(1, tags) for text, tags, _ in blocks])
-    padded = np.pad(ratios, 2, mode="edge")
-    smooth = np.convolve(padded, KERNEL / KERNEL.sum(), mode="valid")
-    seeds = smooth >= min(smooth.std(), smooth.max())
-    content = {blocks[i][2] for i in np.flatnonzero(seeds)}
-    return " ".join(text for text, _, region in blocks if region in content)
+    ratios = np.array([ratio for _, ratio, _ in parser.blocks])
+    smooth = np.convolve(np.pad(ratios, 2, mode="edge"), KERNEL / KERNEL.sum(), mode="valid")
+    score = np.minimum(smooth, ratios)  # a block beside the text isn't part of it
+    score *= [LANDMARK if parser.regions[region] in ("article", "main") else 1.0 for _, _, region in parser.blocks]
+    content = {parser.blocks[i][2] for i in np.flatnonzero(score >= CONTENT * score.max())}
+    return " ".join(text for text, _, region in parser.blocks if region in content)
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -5,12 +5,14 @@ A line fails as
   * navigation: separators such as ``|`` stand between its words like between menu entries;
   * boilerplate: a licence or site notice, a repeat of an earlier line, or few different words said again and again.
 
-A long line can be a whole text. It loses only the sentences with a notice and the stretches that repeat few words.
+A line can be a whole text. So it loses only the sentences with a notice, and a long one only the stretches that repeat few
+words.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,9 +32,7 @@ NOTICE = re.compile(
 )
 SENTENCE_END = re.compile(r"[.!?]+\s+")
 WORD = re.compile(f"[^{SPACES}]+")
-#: Words from which on a notice takes only its own sentence out of a line.
-LONG_LINE = 50
-#: Characters on either side of a notice's wording within which its sentence is looked for.
+#: Characters on either side of a notice that go with it in a line without sentence ends.
 REACH = 300
 #: Least words of a stretch. The share of different words falls with length, so longer lines are judged in stretches.
 STRETCH = 1000
@@ -84,23 +84,22 @@ def split_words(text: str) -> list[str]:
 
 
 def without_notices(line: str) -> str:
-    """The line without the sentences that hold a notice."""
+    """The line without the sentences that hold a notice.
+
+    A line without any sentence end isn't one long sentence; it loses the words around the notice.
+    """
+    bounds = [0, *(m.end() for m in SENTENCE_END.finditer(line)), len(line)]
     kept, done = [], 0
     for notice in NOTICE.finditer(line):
         first, last = notice.span()
         if last <= done:
             continue
-        start, end = max(done, first - REACH), min(len(line), last + REACH)
-        ends = [m.end() for m in SENTENCE_END.finditer(line, start, first)]
-        if ends:
-            start = ends[-1]
-        elif start > done:
-            start = line.find(" ", start, first) + 1 or first
-        if after := SENTENCE_END.search(line, last, end):
-            end = after.end()
-        elif end < len(line):
-            end = line.rfind(" ", last, end) + 1 or last
-        kept.append(line[done:start])
+        if len(bounds) > 2 or len(line) <= REACH:
+            start, end = bounds[bisect_right(bounds, first) - 1], bounds[bisect_left(bounds, last)]
+        else:
+            start = line.rfind(" ", 0, max(0, first - REACH)) + 1
+            end = line.find(" ", min(len(line), last + REACH)) + 1 or len(line)
+        kept.append(line[done : max(done, start)])
         done = end
     return "".join(kept) + line[done:]
 
@@ -127,8 +126,6 @@ def clean_line(words: list[str], line: str, limits: Limits) -> str:
     ):
         return ""
     if NOTICE.search(line):
-        if n < LONG_LINE:
-            return ""
         line = without_notices(line)
         words = split_words(line)
     if not few_different(words):
