@@ -95,6 +95,9 @@ class Blocks(HTMLParser):
             return
         if tag not in INLINE:
             self.end_block()
+        if self.open and self.open[-1][0] == tag:
+            self.open.pop()
+            return
         # an element left open ends with the one around it
         depth = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
         if depth is None:
@@ -109,7 +112,7 @@ class Blocks(HTMLParser):
     def handle_data(self, data):
         if not self.here()[0]:
             self.text.append(data)
-            if any(tag == "a" for tag, _, _ in self.open[-3:]):
+            if "a" in [element[0] for element in self.open[-2:]]:
                 self.linked += len(data)
 
 
