@@ -9,7 +9,8 @@ from eventrules.operators import detect as D
 from eventrules.operators.events import FIELDS, good_events
 from eventrules.operators.predicates import rule_set
 from eventrules.plans import jobs as J
-from eventrules.sources.landed import read_event_messages
+from eventrules.plans.verdicts import event_verdicts
+from eventrules.sources.landed import read_event_messages, read_table
 
 KEYS = D.EVENT_KEYS
 
@@ -98,14 +99,16 @@ def alert_anomaly_score(spark: SparkSession, base: str) -> DataFrame:
 def rule_suggestion(spark: SparkSession, base: str, min_support: int = 3) -> DataFrame:
     """Propose equality clauses that single out flagged events.
 
-    Flagged events are those that arrived already carrying ``matched_rules``
-    (an analyst or upstream tool marked them).  For each (field, text) of a
+    Flagged events are those whose last verdict by an analyst is malicious;
+    every message counts once.  For each (field, text) of a
     flagged event, its count among flagged and among all other events gives a
     precision; clauses seen in at least ``min_support`` flagged events are
     proposed as ready-to-send rule JSON, best precision first.  Texts of any
     length are counted by their digest; only flagged events pass the text on.
     """
-    ev = good_events(J.events(spark, base)).withColumn("flagged", F.col("old_matched_rules").isNotNull())
+    flagged = event_verdicts(read_table(spark, base, "analyst_verdicts")).where("malicious")
+    ev = good_events(J.events(spark, base)).select("record_id", FIELDS).dropDuplicates(["record_id"])
+    ev = ev.join(flagged, "record_id", "left").withColumn("flagged", F.col("malicious").isNotNull())
     pairs = ev.select("flagged", F.explode(F.map_filter(FIELDS, lambda k, _v: k != "matched_rules")).alias(
         "field", "text"
     )).filter(F.length("text") > 0)

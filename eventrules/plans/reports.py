@@ -295,9 +295,11 @@ def sample_matches(spark: SparkSession, base: str, fraction: float = 0.01, seed:
 
     Each record is kept when a seeded hash of its identity falls below
     ``fraction``; the decision does not depend on partitioning or task order,
-    so the same seed gives the same rows on any cluster.
+    so the same seed gives the same rows on any cluster.  Records of messages
+    that landed more than once are counted and decided one by one.
     """
-    m = J.history_matches(spark, base)
-    h = F.xxhash64(F.lit(seed), *KEYS, "rule_seq", "match_no")
+    alike = J.history_matches(spark, base).groupBy(*J.MATCH_OUT).agg(F.count("*").alias("copies"))
+    each = alike.select(*J.MATCH_OUT, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    h = F.xxhash64(F.lit(seed), *KEYS, "rule_seq", "match_no", "copy")
     u = (F.pmod(h, F.lit(1 << 53)) / F.lit(float(1 << 53)))
-    return m.filter(u < fraction).select(*J.MATCH_OUT)
+    return each.filter(u < fraction).select(*J.MATCH_OUT)

@@ -1,5 +1,6 @@
 """Hunting reports on made-up events with long values."""
 
+import datetime as dt
 import json
 
 from eventrules.plans import hunting
@@ -22,8 +23,10 @@ def land(spark, data_dir, base, events):
 
 def test_long_values_count(spark, data_dir, tmp_path):
     usual, odd = "run " + "a" * 300, "run " + "b" * 300
-    flagged = {"cmd": odd, "matched_rules": ["seen by an analyst"]}
-    land(spark, data_dir, tmp_path, [{"cmd": usual}] * 20 + [flagged] * 3)
+    land(spark, data_dir, tmp_path, [{"cmd": usual}] * 20 + [{"cmd": odd}] * 3)
+    decided = [(i, i, dt.datetime(2025, 3, 2), "malicious" if i > 19 else "benign") for i in range(15, 23)]  # made up
+    spark.createDataFrame(decided, "verdict_id long, record_id long, decided_ts timestamp_ntz, verdict string").write.parquet(
+        f"{tmp_path}/analyst_verdicts.parquet")
     scores = {r.record_id: r for r in hunting.alert_anomaly_score(spark, str(tmp_path)).collect()}
     assert len(scores) == 23 and scores[22].rarest_field is not None and scores[0].rarest_field == "cmd"
     found = {(r.field, r.text): (r.n_flagged, r.n_other) for r in hunting.rule_suggestion(spark, str(tmp_path)).collect()}
