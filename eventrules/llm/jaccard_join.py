@@ -232,6 +232,22 @@ def other_pairs(posts: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     return counted.where(F.col("shared") >= F.col("wanted")).select("a", "b")
 
 
+def labelled(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the other column of ``labels``, which has each ``key`` once; NULL where there is none.
+
+    ``rows`` is read several times and should be a written table. Keys with over a thousandth of all rows are fewer than a thousand; their labels go to every task. Only rows of other
+    keys are shuffled, so a large group doesn't end up in one task.
+    """
+    label = next(c for c in labels.columns if c != key)
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("rows"))
+    frequent = counts.where(F.col("rows") * 1000 > rows.count()).select(key)
+    sent = saved(labels.join(F.broadcast(frequent), key).withColumn("sent", F.lit(True)), "frequent-labels")
+    known = rows.join(F.broadcast(sent), key, "left")
+    apart = F.col("sent").isNotNull() | F.col(key).isNull()
+    others = known.where(~apart).drop(label, "sent").join(labels, key, "left")
+    return known.where(apart).drop("sent").unionByName(others)
+
+
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80,
     sketch_bits: int = 20, most_matches: int = 3, verifying: float = 0.03,
@@ -266,8 +282,8 @@ def near_duplicates(
     others = verified(other_pairs(posts, linked, percent), firsts, rows, words, percent)
     linked = components(linked.toDF("a", "b").unionByName(others)).withColumnRenamed("node", "set_id")
 
-    firsts = firsts.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    firsts = saved(firsts.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "components")
     least = firsts.groupBy("component").agg(F.min("id").alias("component_id"))
-    labels = firsts.join(least, "component").select("set_id", "component_id")
-    out = found.join(labels, "set_id", "left")
+    labels = saved(labelled(firsts.select("set_id", "component"), least, "component").select("set_id", "component_id"), "labels")
+    out = labelled(found, labels, "set_id")
     return out.select(F.col("id").alias(doc_id), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))

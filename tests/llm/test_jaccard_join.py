@@ -51,3 +51,11 @@ def test_components_equal_all_pairs(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.near_duplicates(docs).count() == 0
+
+
+def test_labels_of_frequent_and_rare_keys(spark):
+    keys = ["hot"] * 3_000 + [f"k{i}" for i in range(2_000)] + [None] * 500 + ["unlabelled"] * 400
+    labels = {"hot": 0} | {f"k{i}": i for i in range(1, 2_000)}
+    rows = spark.createDataFrame(list(enumerate(keys)), "id long, key string")
+    got = jaccard_join.labelled(rows, spark.createDataFrame(list(labels.items()), "key string, label long"), "key").collect()
+    assert len(got) == len(keys) and {(r.id, r.key, r.label) for r in got} == {(i, k, labels.get(k)) for i, k in enumerate(keys)}
