@@ -99,3 +99,19 @@ def test_blast_radius_starts_at_malicious_events(spark, data_dir):
     rows = blast_radius(spark, str(data_dir / "odd")).collect()
     assert rows and len({r.machine for r in rows}) == len(rows) and any(r.direct for r in rows)
     assert all(r.machine and "." not in r.machine and r.since is not None for r in rows)
+
+
+def test_alerts_are_not_shuffled_for_each_of_their_rules(spark):
+    hits = [(1, "first"), (2, "second")]
+    alerts = spark.createDataFrame(
+        [(i, {"user": "svc" if i < 3 else "eve"}, hits) for i in range(5)],
+        "record_id long, fields map<string,string>, _hits array<struct<rule_seq:long,title:string>>")
+    decisions = spark.createDataFrame([(0, False), (1, False), (3, True)], "record_id long, malicious boolean")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = verdicts.exclusions(alerts, decisions)
+        assert "BroadcastHashJoin [rule_seq" in found._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in found.collect()} == {(seq, title, "user", "svc", 2, 3) for seq, title in hits}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
