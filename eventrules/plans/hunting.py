@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventrules.functions.workspace import saved
 from eventrules.operators import detect as D
 from eventrules.operators.events import FIELDS, good_events
 from eventrules.operators.predicates import rule_set
@@ -57,21 +58,18 @@ def alert_anomaly_score(spark: SparkSession, base: str) -> DataFrame:
     the largest surprisal among its values; ``rarest_field`` names the value
     that contributed.  Frequencies are plain grouped counts joined back on
     (host, ...), so every step is a shuffle on host-qualified keys; values go
-    by their digest, however long they are.
+    by their digest, however long they are.  Events are decoded and tested once
+    and written, as all counts start from them.
     """
-    ev = J.events(spark, base)
-    hits = D.with_hits(ev, rule_set(J.rules(spark, base)))
-    quiet = (
-        hits.filter(F.size("_hits") == 0)
-        .withColumn("host", F.coalesce("msg_key", F.lit("")))
-        .withColumn("layout", F.array_join(F.array_sort(F.map_keys(FIELDS)), "\u0001"))
-        .select(*KEYS, "msg_key", "host", "layout", FIELDS)
-    )
-    base_ev = good_events(ev).withColumn("host", F.coalesce("msg_key", F.lit("")))
+    hits = D.with_hits(J.events(spark, base), rule_set(J.rules(spark, base)))
+    base_ev = saved(hits.select(
+        *KEYS, "msg_key", F.coalesce("msg_key", F.lit("")).alias("host"),
+        F.array_join(F.array_sort(F.map_keys(FIELDS)), "\u0001").alias("layout"), FIELDS,
+        (F.size("_hits") == 0).alias("quiet"),
+    ), "events-by-host")
+    quiet = base_ev.where("quiet").drop("quiet")
     host_n = base_ev.groupBy("host").agg(F.count(F.lit(1)).alias("host_n"))
-    layout_n = base_ev.groupBy(
-        "host", F.array_join(F.array_sort(F.map_keys(FIELDS)), "\u0001").alias("layout")
-    ).agg(F.count(F.lit(1)).alias("layout_n"))
+    layout_n = base_ev.groupBy("host", "layout").agg(F.count(F.lit(1)).alias("layout_n"))
     values = base_ev.select("host", F.explode(FIELDS).alias("field", "text")).filter(F.length("text") > 0)
     value_n = values.groupBy("host", "field", F.md5("text").alias("digest")).agg(F.count(F.lit(1)).alias("value_n"))
     per_value = (
@@ -85,7 +83,7 @@ def alert_anomaly_score(spark: SparkSession, base: str) -> DataFrame:
         .agg(F.max_by("field", "surprisal").alias("rarest_field"), F.max("surprisal").alias("value_surprisal"))
     )
     scored = (
-        quiet.join(layout_n, ["host", "layout"]).join(host_n, "host")
+        quiet.drop(FIELDS).join(layout_n, ["host", "layout"]).join(host_n, "host")
         .withColumn("layout_surprisal", -F.log(F.col("layout_n") / F.col("host_n")))
         .join(per_value, KEYS, "left")
     )

@@ -31,3 +31,10 @@ def test_long_values_count(spark, data_dir, tmp_path):
     assert len(scores) == 23 and scores[22].rarest_field is not None and scores[0].rarest_field == "cmd"
     found = {(r.field, r.text): (r.n_flagged, r.n_other) for r in hunting.rule_suggestion(spark, str(tmp_path)).collect()}
     assert found[("cmd", odd)] == (3, 0)
+
+
+def test_scores_count_events_that_were_decoded_before(spark, data_dir, tmp_path):
+    land(spark, data_dir, tmp_path, [{"cmd": "usual"}] * 3 + [{"cmd": "odd"}])
+    scores = hunting.alert_anomaly_score(spark, str(tmp_path))
+    assert "parseJson" not in scores._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.record_id: round(r.score, 6) for r in scores.collect()} == {0: 0.287682, 1: 0.287682, 2: 0.287682, 3: 1.386294}
