@@ -2,6 +2,10 @@
 
 from eventrules.functions.partitioning import spread
 from eventrules.operators.events import field_text, ingest_events
+from eventrules.operators.failures import event_failures
+from eventrules.operators.predicates import rule_set
+from eventrules.operators.rules import ingest_rules
+from eventrules.streaming.topics import TopicNames, event_records
 from helpers import topic
 
 
@@ -13,3 +17,15 @@ def test_messages_are_parsed_once_and_after_spreading(spark):
     assert plan.count("parseJson") == 1
     assert "parseJson" not in below
     assert sorted(tuple(r) for r in texts.collect()) == [(1, "a", "1"), (1, "b", "x")]
+
+
+def test_matches_and_failures_come_from_one_parse(spark):
+    landed = topic(spark, ['{"a": "x"}', '{"a": "y"}', "[1]", '{"a"'])
+    rules = rule_set(ingest_rules(topic(spark, [{"title": "x", "detection": {"condition": "selection", "selection": {"a": "x"}}}])))
+    failed = event_failures(ingest_events(landed), rules)
+    sent = event_records(landed, rules, TopicNames())
+    for records in (failed, sent):
+        assert records._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+    assert sorted(failed.select("record_id", "reason").collect()) == [(2, "no_match"), (3, "not_an_object"), (4, "malformed_json")]
+    assert sorted(sent.select("record_id", "topic").collect()) == [
+        (1, "success_topic"), (2, "failure_topic"), (3, "failure_topic"), (4, "failure_topic")]
