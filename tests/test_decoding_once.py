@@ -29,3 +29,29 @@ def test_matches_and_failures_come_from_one_parse(spark):
     assert sorted(failed.select("record_id", "reason").collect()) == [(2, "no_match"), (3, "not_an_object"), (4, "malformed_json")]
     assert sorted(sent.select("record_id", "topic").collect()) == [
         (1, "success_topic"), (2, "failure_topic"), (3, "failure_topic"), (4, "failure_topic")]
+
+
+def test_documents_are_made_only_for_jobs_that_use_them(spark):
+    texts = field_text(ingest_events(topic(spark, ['{"a": 1}'])), ["record_id"])
+    assert "doc" not in texts._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_texts_that_look_like_lists_or_objects_stay_texts(spark):
+    values = [
+        r'{"a": "{x}", "b": {"x": "[1]"}, "c": [1], "d": "[", "e": null}', r'{"a": "\u007bx", "b": {}, "c": []}',
+        '{"a": "null", "b": {"x": 1}, "c": 1.50, "d": 1e9, "e": "1.50", "f": null, "g": true, "h": ""}',
+        '{"a": 1234567890123456789012345678901234567890123, "b": "[", "c": 0.00001}',
+    ]
+    texts = field_text(ingest_events(topic(spark, values)), ["record_id"]).collect()
+    found = [{r["field"]: r["text"] for r in texts if r["record_id"] == i + 1} for i in range(len(values))]
+    assert found == [
+        {"a": "{x}", "b": "", "c": "", "d": "[", "e": "null"}, {"a": "{x", "b": "", "c": ""},
+        {"a": "null", "b": "", "c": "1.5", "d": "1.0E9", "e": "1.50", "f": "null", "g": "true", "h": ""},
+        {"a": "1234567890123456789012345678901234567890123", "b": "[", "c": "1.0E-5"},
+    ]
+
+
+def test_numbers_beyond_a_double_and_negative_zero(spark):
+    texts = field_text(ingest_events(topic(spark, ['{"a": 1e400, "b": -1E+400}', '{"a": -0.0, "b": 0.5}'])), ["record_id"])
+    assert sorted(tuple(r) for r in texts.collect()) == [
+        (1, "a", "Infinity"), (1, "b", "-Infinity"), (2, "a", "0.0"), (2, "b", "0.5")]
