@@ -1,7 +1,8 @@
 """Clauses tested one by one, for reports on which of them find their field or hold.
 
 Field texts of events are joined with the clauses on the field's name, and on the text as well where a clause asks for
-that very text.  Spark sends the clauses to all tasks while they are few.
+that very text.  The clauses are written first, so that Spark knows their size: while they are few it sends them to all
+tasks instead of shuffling all texts by the few names of fields.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventrules.functions.workspace import saved
 from eventrules.operators.events import field_text
 from eventrules.operators.predicates import clause_holds, pack_clause
 from eventrules.operators.rules import rule_clauses
@@ -29,7 +31,7 @@ def clause_hits(events: DataFrame, rules: DataFrame, keep: list[str], op: str |
     if op in ("eq", "in"):
         wanted = F.array("c.text") if op == "eq" else F.array_distinct("c.vals")
         clauses, on = clauses.select("*", F.explode(wanted).alias("_text")), ["_field", "_text"]
-    pairs = texts.join(clauses, on)
+    pairs = texts.join(saved(clauses, "clauses"), on)
     if op not in (None, "eq", "in"):
         pairs = pairs.where(clause_holds(F.col("c"), F.create_map("_field", "_text")))
     return pairs.select(*keep, *named)
