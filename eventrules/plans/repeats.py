@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from eventrules.functions.workspace import saved
 from eventrules.operators import detect as D
@@ -11,65 +16,57 @@ from eventrules.operators.predicates import rule_set
 from eventrules.plans import jobs as J
 
 GROUP = ["rule_seq", "msg_key"]
+ALERT = "rule_seq long, record_id long, msg_key string, kafka_ts timestamp_ntz"
 
 
-def with_next(alerts: DataFrame, quiet_seconds: int) -> DataFrame:
-    """Adds ``place`` within the rule and host, and ``next``: the place of the first alert after the quiet time.
+def sent_alerts(alerts: DataFrame, quiet_seconds: int) -> DataFrame:
+    """Alerts that are sent, with ``n_held``, from alerts sorted by rule, host and time; a copy follows its original.
 
-    Time is cut into slots as long as the quiet time, so the end of an alert's quiet time lies in the slot after its
-    own.  No task sorts more than one slot of a rule and host.
-    """
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "kafka_ts")
-    length = quiet_seconds * 1_000_000
-    timed = alerts.withColumn("at", micros).withColumn("slot", F.floor(F.col("at") / length))
-    earlier = Window.partitionBy(*GROUP).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    slots = timed.groupBy(*GROUP, "slot").agg(F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    numbered = timed.join(slots, [*GROUP, "slot"]).withColumn(
-        "place", F.col("before") + F.row_number().over(Window.partitionBy(*GROUP, "slot").orderBy("at", "record_id"))
-    )
-    numbered = saved(numbered, "numbered-alerts")
-    # Each alert asks in the next slot how many alerts come before the end of its quiet time.
-    asked = numbered.select(
-        *GROUP, (F.col("slot") + 1).alias("slot"), (F.col("at") + length).alias("at"), "place", (F.col("before") + F.col("n")).alias("before"),
-        F.lit(0).alias("counts"),
-    )
-    there = numbered.select(*GROUP, "slot", "at", "place", "before", F.lit(1).alias("counts"))
-    until = Window.partitionBy(*GROUP, "slot").orderBy("at", "counts").rowsBetween(Window.unboundedPreceding, 0)
-    answered = asked.unionByName(there).withColumn("more", F.sum("counts").over(until)).where("counts = 0")
-    following = answered.select(*GROUP, "place", (F.col("before") + F.col("more") + 1).alias("next"))
-    return numbered.join(following, [*GROUP, "place"]).drop("at", "slot", "before", "n")
-
-
-def sent_places(alerts: DataFrame) -> DataFrame:
-    """Places that following ``next`` from the first alert of each rule and host reaches.
-
-    Every round doubles the length of the links, and so what is reached, until no link leads to an alert.
+    A task reads its rows as a stream and keeps only the last alert sent, however many a rule and host have.
     """
-    links = saved(alerts.select(*GROUP, "place", "next"), "alert-links")
-    reached = links.where("place = 1").select(*GROUP, "place")
-    ends = links.select(*GROUP, F.col("place").alias("next"), F.col("next").alias("further"))
-    links = saved(links.join(ends.drop("further"), [*GROUP, "next"], "left_semi"), "alert-links")
-    while not links.isEmpty():
-        further = reached.join(links, [*GROUP, "place"]).select(*GROUP, F.col("next").alias("place"))
-        reached = saved(reached.unionByName(further), "sent-alerts")
-        ends = links.select(*GROUP, F.col("place").alias("next"), F.col("next").alias("further"))
-        links = saved(links.join(ends, [*GROUP, "next"]).select(*GROUP, "place", F.col("further").alias("next")), "alert-links")
-    return reached
+    schema = StructType.fromDDL(f"{ALERT}, n_held long")
+    arrow, quiet = to_arrow_schema(schema), quiet_seconds * 1_000_000
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, held, before = None, 0, None
+        for batch in batches:
+            sent = []
+            times = batch.column(3).cast(pa.int64())
+            for alert in zip(*(c.to_pylist() for c in (*batch.columns[:3], times))):
+                if alert == before:
+                    continue
+                before = alert
+                if last and alert[0] == last[0] and alert[2] == last[2] and alert[3] - last[3] < quiet:
+                    held += 1
+                    continue
+                if last:
+                    sent.append((*last, held))
+                last, held = alert, 0
+            yield table(sent)
+        if last:
+            yield table([(*last, held)])
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [()] * len(arrow)
+        return pa.RecordBatch.from_arrays([
+            pa.array(c, pa.int64()).cast(f.type) if pa.types.is_timestamp(f.type) else pa.array(c, f.type)
+            for c, f in zip(columns, arrow)], schema=arrow)
+
+    return alerts.mapInArrow(task, schema)
 
 
 def suppress_repeats(alerts: DataFrame, quiet_seconds: int = 3600) -> DataFrame:
     """Alerts that are sent, with ``n_held``, the number held back until the next one of the same rule and host.
 
-    ``alerts`` has ``rule_seq``, ``record_id``, ``msg_key`` and ``kafka_ts``, each alert once.  An alert is held back if
+    ``alerts`` has ``rule_seq``, ``record_id``, ``msg_key`` and ``kafka_ts``; copies count once.  An alert is held back if
     less than ``quiet_seconds`` have passed since the last one sent.  Those without a host are all sent.
     """
-    columns = ["rule_seq", "record_id", "msg_key", "kafka_ts"]
-    unknown = alerts.where("msg_key IS NULL").select(*columns, F.lit(0).cast("long").alias("n_held"))
-    linked = saved(with_next(alerts.where("msg_key IS NOT NULL").select(columns), quiet_seconds), "linked-alerts")
-    sent = linked.join(sent_places(linked), [*GROUP, "place"], "left_semi")
-    return sent.select(*columns, (F.col("next") - F.col("place") - 1).alias("n_held")).unionByName(unknown)
+    alerts = alerts.select("rule_seq", "record_id", "msg_key", "kafka_ts")
+    unknown = alerts.where("msg_key IS NULL").dropDuplicates(["rule_seq", "record_id"]).withColumn("n_held", F.lit(0).cast("long"))
+    known = alerts.where("msg_key IS NOT NULL AND kafka_ts IS NOT NULL").repartition(*GROUP)
+    return sent_alerts(known.sortWithinPartitions(*GROUP, "kafka_ts", "record_id"), quiet_seconds).unionByName(unknown)
 
 
 def suppress_repeat_alerts(spark: SparkSession, base: str) -> DataFrame:
     pairs = D.match_pairs(J.events(spark, base), rule_set(J.rules(spark, base)), ["record_id", "msg_key", "kafka_ts"])
-    return suppress_repeats(pairs.dropDuplicates(["rule_seq", "record_id"]))
+    return suppress_repeats(saved(pairs.drop("title", "rule_ts"), "alerts"))

@@ -32,6 +32,13 @@ def test_repeats_equal_a_loop(spark):
     assert suppress_repeats(table.limit(0)).count() == 0
 
 
+def test_copies_of_an_alert_count_once(spark):
+    alerts = [(1, i, host, T0 + dt.timedelta(minutes=i)) for i in (0, 5, 70) for host in ("a", None)]
+    table = spark.createDataFrame(alerts * 2, "rule_seq long, record_id long, msg_key string, kafka_ts timestamp_ntz")
+    got = sorted((r.msg_key or "", r.record_id, r.n_held) for r in suppress_repeats(table).collect())
+    assert got == [("", 0, 0), ("", 5, 0), ("", 70, 0), ("a", 0, 1), ("a", 70, 0)]
+
+
 def test_reach_equals_a_search_by_time(spark):
     rng = random.Random(8)
     at = lambda: T0 + dt.timedelta(minutes=rng.randrange(500))
