@@ -33,6 +33,8 @@ SKETCH_PARTS = 16
 SENT_IDS = 2_000_000
 #: Neighbouring size classes differ by this factor.
 SIZE_STEP = 1.12
+#: Hashes of words that a task keeps. Frequent words fit in; hashing a rare one again costs less than room for all.
+KEPT_WORDS = 50_000
 
 
 def shingle_set(text: str, words: int, known: BoundedCache) -> np.ndarray:
@@ -46,7 +48,7 @@ def set_hash(shingles: np.ndarray) -> int:
 
 
 def known_words() -> BoundedCache:
-    return BoundedCache(xxhash.xxh64_intdigest)
+    return BoundedCache(xxhash.xxh64_intdigest, KEPT_WORDS)
 
 
 def summarise(docs: DataFrame, words: int, bits: int) -> DataFrame:

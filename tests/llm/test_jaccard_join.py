@@ -48,6 +48,12 @@ def test_components_equal_all_pairs(spark):
         assert got == want
 
 
+def test_tasks_keep_few_words():
+    known = jaccard_join.known_words()
+    jaccard_join.shingle_set(" ".join(map(str, range(120_000))), 5, known)
+    assert len(known) <= 50_000
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.near_duplicates(docs).count() == 0
