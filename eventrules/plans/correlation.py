attribute_network_alerts: find alerts and logons in one pass over the events

Symptom: All messages were scanned twice and decoded four times, once for alerts and once for logons in each of two steps.
Evidence: Over 100,520 messages it read 202,096 rows and shuffled 39 MB; four stages decoded messages, and nearly all processor time went there.
Fix: Alerts and logons come from the same pass, and one aggregate drops copies for both steps that look up the last logon.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2222 -> 942 s, shuffle 0.69 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 0.87 GB, longest task 60 -> 69 s, peak JVM execution memory of a task 210 -> 243 MB; at 6 GB of input CPU 11801 -> 3858 s, shuffle 3.78 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 20.93 -> 5.23 GB, longest task 80 -> 78 s, peak JVM execution memory of a task 453 -> 470 MB; with hot keys, at 1 GB of input CPU 2391 -> 928 s, shuffle 0.69 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 0.87 GB, longest task 89 -> 61 s, peak JVM execution memory of a task 210 -> 243 MB.

@@ -77,25 +77,31 @@ def correlate_alerts(spark: SparkSession, base: str) -> DataFrame:
     return correlate(saved(pairs.dropDuplicates(["title", "record_id"]), "correlated-alerts"))
 
 
-def attribute(alerts: DataFrame, logons: DataFrame) -> DataFrame:
+def attribute(seen: DataFrame) -> DataFrame:
     """Each alert with the latest logon from its ``src_ip`` up to its time; ties go to the largest ``record_id``.
 
-    ``alerts`` has ``record_id``, ``kafka_ts`` and ``src_ip``; ``logons`` also ``account`` and ``workstation``.
+    ``seen`` has alerts and logons: ``record_id``, ``kafka_ts``, ``src_ip`` and ``logon``, a struct of ``kafka_ts``,
+    ``record_id``, ``account``, ``workstation`` and ``src_ip`` that is NULL for alerts.  Copies of a record count once.
+    They are dropped by one aggregate, which both steps of ``up_to_now`` share; ``dropDuplicates`` has one for each column,
+    in another order for each step, so that ``seen`` would be worked out twice.
     """
-    at = micros("kafka_ts").alias("at")
-    logon = F.struct("kafka_ts", "record_id", "account", "workstation").alias("logon")
-    history = logons.select("src_ip", at, logon).unionByName(
-        alerts.select("src_ip", at, "record_id", "kafka_ts"), allowMissingColumns=True)
-    known = up_to_now(history, ["src_ip"], "logon", total=False).where("record_id IS NOT NULL")
-    return known.select("record_id", "kafka_ts", "src_ip", "known.account", "known.workstation", F.col("known.kafka_ts").alias("logon_ts"))
+    copies = seen.groupBy("record_id", "logon").agg(F.first(F.struct("kafka_ts", "src_ip")).alias("copy"))
+    once = copies.select("record_id", "logon", "copy.*").withColumn("at", micros("kafka_ts"))
+    known = up_to_now(once, ["src_ip"], "logon", total=False)
+    return known.where("logon IS NULL AND record_id IS NOT NULL").select(
+        "record_id", "kafka_ts", "src_ip", "known.account", "known.workstation", F.col("known.kafka_ts").alias("logon_ts"))
 
 
 def attribute_network_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """For alerts that carry an address only, the account and workstation that last logged on from it."""
-    events, event_id = J.events(spark, base), F.try_element_at(FIELDS, F.lit("EventID"))
-    columns = ["record_id", "kafka_ts", text_of("src_ip").alias("src_ip")]
-    network = events.where(event_id.isNull() & text_of("src_ip").isNotNull())
-    hits = D.with_hits(network, rule_set(J.rules(spark, base)), chained=False).where(F.size("_hits") > 0)
-    logons = good_events(events).where((event_id == "4624") & text_of("src_ip").isNotNull()).select(
-        *columns, *(F.try_element_at(FIELDS, F.lit(f)).alias(n) for f, n in (("TargetUserName", "account"), ("WorkstationName", "workstation"))))
-    return attribute(hits.select(columns).dropDuplicates(["record_id"]), logons)
+    """For alerts that carry an address only, the account and workstation that last logged on from it.
+
+    Alerts and logons come from one pass over the events.  Logons pass the rules without fields, so none is judged on them.
+    """
+    event_id, src_ip = F.try_element_at(FIELDS, F.lit("EventID")), text_of("src_ip").alias("src_ip")
+    logon = F.struct("kafka_ts", "record_id", *(F.try_element_at(FIELDS, F.lit(f)).alias(n) for f, n in (
+        ("TargetUserName", "account"), ("WorkstationName", "workstation"))), src_ip)
+    wanted = good_events(J.events(spark, base)).where((event_id.isNull() | (event_id == "4624")) & text_of("src_ip").isNotNull())
+    seen = wanted.select("record_id", "kafka_ts", src_ip, F.when(event_id.isNotNull(), logon).alias("logon"),
+                         F.when(event_id.isNull(), F.col(FIELDS)).alias(FIELDS))
+    judged = D.with_hits(seen, rule_set(J.rules(spark, base)), chained=False, refused=True)
+    return attribute(judged.where("logon IS NOT NULL OR size(_hits) > 0").drop(FIELDS, "_hits"))

@@ -128,6 +128,32 @@ def test_alerts_get_the_latest_logon(spark, landed):
     assert len(got) == len(want) and {r[0]: tuple(r[1:]) for r in got} == want and any(w[4] for w in want.values())
 
 
+def test_network_alerts_and_logons_come_from_one_pass(spark, tmp_path):
+    at, none = lambda s: T0 + dt.timedelta(seconds=s), (None,) * 3
+    logon = lambda user, **more: json.dumps({"EventID": 4624, "src_ip": "10.0.0.1", "TargetUserName": user, **more})
+    # Made up for the test: copies, a record number that comes with two addresses, empty and missing addresses.
+    values = [
+        (1, 0, logon("a")), (1, 0, logon("a")), (2, 5, logon("b", WorkstationName="w")), (2, 5, logon("c", src_ip="10.0.0.2")), (3, 9, logon("late")),
+        (4, 4, '{"src_ip": "10.0.0.1"}'), (5, 5, '{"src_ip": "10.0.0.1"}'), (5, 5, '{"src_ip": "10.0.0.1"}'), (6, 6, '{"src_ip": "10.0.0.2"}'),
+        (7, 7, '{"src_ip": "10.0.0.3"}'), (8, 8, '{"src_ip": ""}'), (9, 8, '{"src_ip": 5}'), (10, 8, None), (11, 8, '{"src_ip": "10.0.0.1", "quiet": 1}'),
+        (12, 8, '{"EventID": null, "src_ip": "10.0.0.1"}'), (None, 8, '{"src_ip": "10.0.0.1"}'),
+    ]
+    schema = topic(spark, []).schema
+    rows = [(i, "events", 0, n, at(s), None, v) for n, (i, s, v) in enumerate(values)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/event_messages.parquet")
+    rules = [{"title": t, "detection": {"condition": "not selection", "selection": {"quiet": "1"}}} for t in ("one", "two")]
+    topic(spark, rules).write.parquet(f"{tmp_path}/rule_messages.parquet")
+    assert sorted(tuple(r) for r in correlation.attribute_network_alerts(spark, str(tmp_path)).collect()) == [
+        (4, at(4), "10.0.0.1", "a", None, at(0)), (5, at(5), "10.0.0.1", "b", "w", at(5)), (6, at(6), "10.0.0.2", "c", None, at(5)),
+        (7, at(7), "10.0.0.3", *none)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan is final before it runs
+    try:
+        plan = correlation.attribute_network_alerts(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("ArrowEvalPython") == plan.count("parseJson") == plan.count("value:string") == 1
+
+
 def test_incidents_equal_a_walk(spark, landed):
     base, rows, _, decided = landed
     bad = {i: (rows[i][0].kafka_ts, string(rows[i][1], "host"), account(rows[i][1])) for i, m in decided.items() if m and i in rows}
