@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 from bruteforce import decode_event, decode_rule, fires
-from helpers import topic
+from helpers import rule, topic
 from pyspark.sql import functions as F
 
 from eventrules.operators import detect as D
@@ -79,3 +79,16 @@ def test_an_event_meets_only_rules_that_share_its_texts(spark):
 def test_detect_rule_groups_job_equals_history(spark, data_dir):
     base = str(data_dir / "odd")
     assert _bag(jobs.detect_rule_groups_job(spark, base)) == _bag(jobs.detect_history_job(spark, base))
+
+
+def test_verdicts_take_only_the_numbers_of_rules(spark):
+    # Made up for the test: a message that comes twice, one that isn't JSON, one without a value, and a rule sent twice.
+    events = ingest_events(topic(spark, ['{"a": "x"}', '{"a": "x"}', '{"a"', None, "{}"]))
+    x = rule("x", {"condition": "selection", "selection": {"a": "x"}})
+    sent = [x, x, rule("refused", {"condition": "some"}), rule("not x", {"condition": "not selection", "selection": {"a": "x"}})]
+    verdicts = D.evaluate_rules(events, rule_set(ingest_rules(topic(spark, sent))), ["record_id"])
+    fires = {1: (True, True, False), 2: (True, True, False), 5: (False, False, True)}
+    want = [(i, seq, held) for i, each in fires.items() for seq, held in zip((1, 2, 4), each)]
+    assert sorted(tuple(r) for r in verdicts.collect()) == want
+    assert D.evaluate_rules(events, rule_set(ingest_rules(topic(spark, [])))).count() == 0
+    assert "collect_list" not in verdicts._jdf.queryExecution().optimizedPlan().toString()
